@@ -150,6 +150,14 @@ def _last_member_wins(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(F.array_distinct(keys)), m).otherwise(F.map_from_entries(kept))
 
 
+def envelope_from_members(members, topic) -> Column:
+    """The envelope built from a parsed ``member_map`` (see :func:`envelope`)."""
+    m = _last_member_wins(_col(members))
+    with_topic = F.when(F.map_contains_key(m, "topic"), m).otherwise(
+        F.map_concat(F.create_map(F.lit("topic"), _col(topic).cast("variant")), m))
+    return F.to_json(with_topic)
+
+
 def envelope(payload, topic) -> Column:
     """The bridge envelope: the payload object plus member ``topic`` set to the path.
 
@@ -157,11 +165,17 @@ def envelope(payload, topic) -> Column:
     last value; every other member keeps its JSON type. NULL when the payload is
     not one UTF-8 JSON object.
     """
-    text = utf8_text(payload)
-    m = _last_member_wins(member_map(_trimmed(text)))
-    with_topic = F.when(F.map_contains_key(m, "topic"), m).otherwise(
-        F.map_concat(F.create_map(F.lit("topic"), _col(topic).cast("variant")), m))
-    return F.when(is_json_object(text), F.to_json(with_topic))
+    t = _trimmed(utf8_text(payload))
+    m = member_map(t)
+    return F.when(is_parsed_object(t, m), envelope_from_members(m, topic))
+
+
+def with_envelope(df, payload: str = "payload", topic: str = "topic", out: str = "envelope"):
+    """``df`` plus column ``out`` (see :func:`envelope`), parsing each payload once."""
+    staged = df.select("*", _trimmed(utf8_text(payload)).alias("_env_t"))
+    staged = staged.select("*", member_map("_env_t").alias("_env_m"))
+    env = F.when(is_parsed_object("_env_t", "_env_m"), envelope_from_members("_env_m", topic))
+    return staged.select(*df.columns, env.alias(out))
 
 
 def member_topic(m: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions import payloads as P
+from telemetra.operators.rows import select_where
 from telemetra.sources.kafka import DEVICE_ROUTE_PREFIX
 from telemetra.sources.schemas import READING_COLUMNS
 
@@ -99,17 +100,17 @@ def typed_telemetry(records: DataFrame, keep_ids: bool = False, strict: bool = F
     come first, for jobs that must break ties or deduplicate replays.
     """
     src = device_records(records, route_prefix) if route_prefix else records
-    d = decode_records(src, strict=strict).where(F.col("bad_reason").isNull())
+    d = decode_records(src, strict=strict)
     cols = (RECORD_ID_COLUMNS if keep_ids else []) + TELEMETRY_COLUMNS
-    return d.select(*cols)
+    return select_where(d, F.col("bad_reason").isNull(), cols)
 
 
 def quarantine(records: DataFrame, route_prefix: str | None = DEVICE_ROUTE_PREFIX) -> DataFrame:
     """Device-route records the coercing decode rejects, with the raw value and reason."""
     src = device_records(records, route_prefix) if route_prefix else records
     d = decode_records(src)
-    return (d.where(F.col("bad_reason").isNotNull())
-            .select(*RECORD_ID_COLUMNS, "value", F.col("bad_reason").alias("reason")))
+    return select_where(d, F.col("bad_reason").isNotNull(),
+                        [*RECORD_ID_COLUMNS, "value", F.col("bad_reason").alias("reason")])
 
 
 def split_good_bad(records: DataFrame, strict: bool = False,
@@ -117,9 +118,9 @@ def split_good_bad(records: DataFrame, strict: bool = False,
     """Typed rows and the quarantined rest, from one decode."""
     src = device_records(records, route_prefix) if route_prefix else records
     d = decode_records(src, strict=strict)
-    good = d.where(F.col("bad_reason").isNull()).select(*RECORD_ID_COLUMNS, *TELEMETRY_COLUMNS)
-    bad = (d.where(F.col("bad_reason").isNotNull())
-           .select(*RECORD_ID_COLUMNS, "value", F.col("bad_reason").alias("reason")))
+    good = select_where(d, F.col("bad_reason").isNull(), [*RECORD_ID_COLUMNS, *TELEMETRY_COLUMNS])
+    bad = select_where(d, F.col("bad_reason").isNotNull(),
+                       [*RECORD_ID_COLUMNS, "value", F.col("bad_reason").alias("reason")])
     return good, bad
 
 

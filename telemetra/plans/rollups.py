@@ -22,3 +22,33 @@ def tumbling_rollup(spark: SparkSession, tables_dir: str, size: str = windows.TU
 def session_rollup(spark: SparkSession, tables_dir: str, gap_seconds: float = 1.0) -> DataFrame:
     """The same five measures per device burst; a burst ends after more than 1 s of silence."""
     return windows.session_rollup(telemetry(spark, tables_dir), gap_seconds=gap_seconds)
+
+
+def telemetry_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry(spark, tables_dir, keep_ids=True)
+
+
+KAFKA_RESULT_TOPIC = "kafka_data"  # topic the maxima rollup is published to
+
+
+def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-second maxima cast by position to the Kafka result table's columns."""
+    from telemetra.functions.encode import conform
+    from telemetra.sinks.kafka import ROLLUP_KAFKA_SCHEMA
+
+    maxima = windows.tumbling_rollup(telemetry(spark, tables_dir), measures=windows.maxima_measures())
+    return conform(maxima, ROLLUP_KAFKA_SCHEMA)
+
+
+def rollup_to_kafka(spark: SparkSession, tables_dir: str, topic: str = KAFKA_RESULT_TOPIC) -> DataFrame:
+    """The unkeyed JSON records the maxima rollup publishes: ``kafka_topic, value``."""
+    from telemetra.sinks.kafka import rollup_kafka_records
+
+    return rollup_kafka_records(conform_to_schema(spark, tables_dir), topic)
+
+
+def rollup_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the database rollup job appends: five measures with text bounds."""
+    from telemetra.operators.rollup_table import to_database_rows
+
+    return to_database_rows(windows.tumbling_rollup(telemetry(spark, tables_dir)))
