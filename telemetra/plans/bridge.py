@@ -95,3 +95,47 @@ def landed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed messages since the start (the batch form of the running count)."""
     return _landed(spark, tables_dir).agg(F.count(F.lit(1)).alias("messages"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of the jobs above return; the tests compare the jobs with it.
+
+DEEP_PATHS_SQL = """
+SELECT landing_seq, topic FROM mqtt_messages
+WHERE len(string_split(topic, '/')) >= 3
+"""
+
+PATH_ROUTES_SQL = """
+SELECT topic,
+       CASE WHEN len(string_split(topic, '/')) >= 3
+            THEN 'k_' || split_part(topic, '/', 1) || split_part(topic, '/', 2) || split_part(topic, '/', 3)
+       END AS kafka_topic
+FROM (SELECT DISTINCT topic FROM mqtt_messages)
+"""
+
+SHARED_ROUTES_SQL = """
+WITH p AS (
+  SELECT DISTINCT
+         'k_' || split_part(topic, '/', 1) || split_part(topic, '/', 2) || split_part(topic, '/', 3) AS kafka_topic,
+         split_part(topic, '/', 1) || '/' || split_part(topic, '/', 2) || '/' || split_part(topic, '/', 3) AS prefix
+  FROM mqtt_messages WHERE len(string_split(topic, '/')) >= 3)
+SELECT kafka_topic, count(*)::BIGINT AS n_prefixes, list_sort(list(prefix)) AS prefixes
+FROM p GROUP BY kafka_topic HAVING count(*) > 1
+"""
+
+LANDED_ROWS_SQL = """
+SELECT topic, payload, arrived_at AS ts FROM mqtt_messages
+"""
+
+MESSAGE_TOTAL_SQL = """
+SELECT count(*) AS messages FROM mqtt_messages
+"""
+
+DEDUPLICATED_LANDING_SQL = """
+WITH k AS (SELECT DISTINCT * FROM mqtt_messages)
+SELECT landing_seq, topic, payload, qos, retained, dup, client_id, arrived_at FROM k d
+WHERE NOT (d.dup AND EXISTS (
+  SELECT 1 FROM k o
+  WHERE NOT o.dup AND o.topic = d.topic AND o.payload = d.payload
+    AND o.arrived_at <= d.arrived_at AND o.arrived_at >= d.arrived_at - INTERVAL 10 SECOND))
+"""

@@ -101,3 +101,59 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = telemetry_with_ids(spark, tables_dir).select(
         "kafka_topic", "partition", "offset", "topic", "ts", "data1", "data2")
     return flag_unusual(typed, ["data1"])
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of the jobs above return; the tests compare the jobs with it.
+
+_DEVICE = "CASE WHEN strpos(topic, '/') > 0 THEN substr(topic, strpos(topic, '/') + 1) ELSE '' END"
+_STATUS = r"regexp_replace(try(decode(payload)), '^\s+|\s+$', '', 'g')"
+
+BUSIEST_PATHS_SQL = """
+WITH c AS (SELECT topic, count(*) AS messages FROM mqtt_messages GROUP BY topic)
+SELECT (row_number() OVER (ORDER BY messages DESC, topic ASC))::INT AS rank, topic, messages,
+       messages / (SELECT count(*) FROM mqtt_messages)::DOUBLE AS share
+FROM c ORDER BY messages DESC, topic ASC LIMIT 20
+"""
+
+GATEWAY_REDELIVERIES_SQL = """
+SELECT client_id, count(*) AS "rows", count(DISTINCT landing_seq) AS distinct_seq,
+       count(*) FILTER (WHERE dup) AS dup_rows,
+       count(*) FILTER (WHERE qos = 0) AS qos0, count(*) FILTER (WHERE qos = 1) AS qos1,
+       count(*) FILTER (WHERE qos = 2) AS qos2
+FROM mqtt_messages GROUP BY client_id
+"""
+
+PAYLOAD_SIZES_SQL = """
+SELECT split_part(topic, '/', 1) AS first_level, count(*) AS messages,
+       max(octet_length(payload))::BIGINT AS max_bytes, avg(octet_length(payload)) AS mean_bytes,
+       count(*) FILTER (WHERE octet_length(payload) > 1024) AS over_1kb
+FROM mqtt_messages GROUP BY 1
+"""
+
+SILENT_PERIODS_SQL = """
+WITH d AS (
+  SELECT DISTINCT """ + _DEVICE + """ AS device, arrived_at FROM mqtt_messages
+  WHERE split_part(topic, '/', 1) IN ('data', 'status', 'alarm')),
+g AS (SELECT device, lag(arrived_at) OVER (PARTITION BY device ORDER BY arrived_at) AS gap_start,
+             arrived_at AS gap_end FROM d)
+SELECT device, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000 AS gap_ms
+FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 60000000
+"""
+
+CURRENT_STATUS_SQL = """
+SELECT device, arrived_at, status FROM (
+  SELECT """ + _DEVICE + """ AS device, arrived_at, """ + _STATUS + """ AS status,
+         row_number() OVER (PARTITION BY """ + _DEVICE + """ ORDER BY arrived_at DESC, landing_seq DESC) AS rn
+  FROM mqtt_messages WHERE split_part(topic, '/', 1) = 'status') WHERE rn = 1
+"""
+
+STATUS_CHANGES_SQL = """
+WITH s AS (
+  SELECT DISTINCT landing_seq, """ + _DEVICE + """ AS device, arrived_at, """ + _STATUS + """ AS status
+  FROM mqtt_messages WHERE split_part(topic, '/', 1) = 'status'),
+o AS (SELECT *, lag(status) OVER w AS prev_status, row_number() OVER w AS rn FROM s
+      WINDOW w AS (PARTITION BY device ORDER BY arrived_at, landing_seq))
+SELECT device, arrived_at, landing_seq, prev_status, status FROM o
+WHERE rn = 1 OR status IS DISTINCT FROM prev_status
+"""

@@ -126,3 +126,76 @@ def sql_over_tables(spark: SparkSession, tables_dir: str, view: str = "telemetry
     typed.createOrReplaceTempView(view)
     spark.table(view).printSchema()
     return spark.sql(query)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of the jobs above return; the tests compare the jobs with it.
+
+READABLE_VALUES_SQL = """
+SELECT topic AS kafka_topic, partition, "offset", decode(value) AS text
+FROM broker_records WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL
+"""
+
+TELEMETRY_COLUMNS_SQL = """
+SELECT * FROM (VALUES (1, 'topic', 'STRING'), (2, 'data1', 'INT'), (3, 'data2', 'INT'),
+  (4, 'data3', 'INT'), (5, 'data4', 'INT'), (6, 'data5', 'INT'), (7, 'data6', 'INT'),
+  (8, 'data7', 'INT'), (9, 'data8', 'INT'), (10, 'data9', 'INT'), (11, 'data10', 'INT'),
+  (12, 'ts', 'TIMESTAMP')) AS t(position, name, type)
+"""
+
+_LATEST_COMMITS = """
+latest AS (
+  SELECT group_id, topic, partition, committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM group_offsets WHERE committed_offset IS NOT NULL) WHERE rn = 1)
+"""
+
+RESUMED_RECORDS_SQL = "WITH " + _LATEST_COMMITS + """
+SELECT r.topic AS kafka_topic, r.partition, r."offset", r.key, r.value, r."timestamp"
+FROM broker_records r JOIN latest l ON r.topic = l.topic AND r.partition = l.partition
+WHERE l.group_id = 'rollup-db' AND r."offset" >= l.committed_offset
+"""
+
+COMMIT_LAG_SQL = "WITH " + _LATEST_COMMITS + """,
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM broker_records GROUP BY topic, partition)
+SELECT l.group_id, l.topic AS kafka_topic, l.partition, l.committed_offset, e.end_offset,
+       CASE WHEN e.end_offset IS NOT NULL THEN greatest(e.end_offset - l.committed_offset, 0) END AS lag
+FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l.partition = e.partition
+"""
+
+BACKWARD_COMMITS_SQL = """
+WITH o AS (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                        ORDER BY committed_at, committed_offset) AS prev_offset
+  FROM group_offsets WHERE committed_offset IS NOT NULL)
+SELECT group_id, topic AS kafka_topic, partition, committed_at, prev_offset, committed_offset
+FROM o WHERE committed_offset < prev_offset
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = """
+WITH r AS (
+  SELECT topic, partition, "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM broker_records)
+SELECT topic AS kafka_topic, partition, "offset", "timestamp",
+       (epoch_us(prior) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM r WHERE prior > "timestamp"
+"""
+
+PARTITION_SPREAD_SQL = """
+SELECT topic AS kafka_topic, partition, count(*) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM broker_records GROUP BY topic, partition
+"""
+
+RECORDS_PER_WINDOW_SQL = """
+SELECT topic AS kafka_topic,
+       to_timestamp(epoch_us("timestamp") // 5000000 * 5) AS window_start,
+       to_timestamp(epoch_us("timestamp") // 5000000 * 5 + 5) AS window_end,
+       count(*) AS records, coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
+FROM broker_records GROUP BY ALL
+"""

@@ -51,3 +51,24 @@ def rollup_backfill_overwrite(spark: SparkSession, tables_dir: str, start: str =
     target = new_work_dir(spark, "rollup_table")
     write_table(table, target)
     return spark.read.schema(table.schema).parquet(target)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of the jobs above return; the tests compare the jobs with it.
+
+STORED_TWICE_SQL = """
+SELECT topic, window_start, window_end, count(*) AS copies,
+       count(DISTINCT (topic, window_start, window_end, g_data1, g_data2, acc_data1, acc_data2, data1xdata2))
+         AS variants
+FROM db_rollups GROUP BY topic, window_start, window_end HAVING count(*) > 1
+"""
+
+BOUND_TEXTS_SQL = """
+WITH p AS (SELECT DISTINCT window_start, window_end FROM db_rollups)
+SELECT window_start, window_end,
+       strftime(coalesce(try_strptime(window_start, '%Y-%m-%d %H:%M:%S'),
+                         try_strptime(window_start, '%Y-%m-%d %H:%M:%S.%f')), '%Y-%m-%d %H:%M:%S') AS start_text,
+       strftime(coalesce(try_strptime(window_end, '%Y-%m-%d %H:%M:%S'),
+                         try_strptime(window_end, '%Y-%m-%d %H:%M:%S.%f')), '%Y-%m-%d %H:%M:%S') AS end_text
+FROM p
+"""

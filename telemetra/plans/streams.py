@@ -98,19 +98,34 @@ def idle_window_close(spark: SparkSession, tables_dir: str, idle_timeout_ms: int
              .option("checkpointLocation", new_work_dir(spark, "idle_ckpt"))
              .trigger(processingTime="1 second").start())
     try:
-        query.processAllAvailable()
-        deadline = time.time() + WAIT_SECONDS
-        while time.time() < deadline:
-            time.sleep(idle_timeout_ms / 1000.0 + 1)
-            p = query.lastProgress or {}
-            open_windows = sum(int(op.get("numRowsTotal", 0)) for op in (p.get("stateOperators") or []))
-            if open_windows == 0:
-                break
+        _wait_until_drained(query, idle_timeout_ms)
     finally:
         query.stop()
     return spark.read.schema(IDL.ROLLUP_SCHEMA).parquet(out)
 
 
+def _state_rows(progress: dict) -> int:
+    return sum(int(op.get("numRowsTotal", 0) or 0) for op in (progress.get("stateOperators") or []))
+
+
+def _wait_until_drained(query, idle_timeout_ms: int) -> None:
+    """Wait until all input is read and every device's open window has been emitted."""
+    deadline = time.time() + WAIT_SECONDS
+    while time.time() < deadline:
+        time.sleep(max(idle_timeout_ms / 4000.0, 0.25))
+        if query.exception() is not None:
+            raise query.exception()
+        history = query.recentProgress
+        last = query.lastProgress
+        if not last or query.status.get("isDataAvailable"):
+            continue
+        read_something = any(int(p.get("numInputRows", 0)) > 0 for p in history)
+        if (read_something or len(history) >= 3) and int(last.get("numInputRows", 0)) == 0 \
+                and _state_rows(last) == 0:
+            return
+    raise TimeoutError("stream did not drain in time")
+
+
 def rollup_exactly_once_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish closed 5-second windows once per batch id, surviving a stop and restart.
 

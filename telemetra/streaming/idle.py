@@ -12,9 +12,11 @@ The per-device state logic runs in Python through ``applyInPandasWithState``
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemetra.operators.telemetry import typed_telemetry
 
+# The state function is shipped to the Python workers with its code, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW_MICROS = 5_000_000
 
 ROLLUP_SCHEMA = T.StructType([
