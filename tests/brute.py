@@ -190,3 +190,24 @@ def mqtt_match(filt: str, topic: str) -> bool:
 
 def filter_items(sub_topics: str):
     return [x.strip(" ") for x in sub_topics.split(",") if x.strip(" ")]
+
+
+def table(tables_dir: str, name: str) -> list[dict]:
+    """All rows of a table as dicts (times as aware UTC datetimes)."""
+    import pyarrow.parquet as pq
+
+    return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
+
+
+def naive(ts: datetime) -> datetime:
+    return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def route(topic: str):
+    parts = topic.split("/")
+    return "k_" + "".join(parts[:3]) if len(parts) >= 3 else None
+
+
+def hour(ts: datetime) -> datetime:
+    us = micros(ts)
+    return from_micros(us - us % 3_600_000_000)
