@@ -93,12 +93,14 @@ def _single_value(trimmed: Column, parsed_json: Column, closer: str) -> Column:
     closing brackets (outside strings) as that value; together with the text
     ending in the value's own closing bracket, trailing text is ruled out.
     """
+    # Fast path: one opening and one closing bracket in the whole text, the
+    # closing one last, leave no room for a second value.
+    simple = (_count_any(trimmed, "{[") == 1) & (_count_any(trimmed, "}]") == 1)
     skel = _skeleton(trimmed)
     opens = _count_any(skel, "{[")
     closes = _count_any(skel, "}]")
-    flat = (opens == 1) & (closes == 1)
     nested = _count_any(_skeleton(parsed_json), "{[")
-    return trimmed.endswith(closer) & (flat | ((opens == nested) & (closes == nested)))
+    return trimmed.endswith(closer) & (simple | ((opens == nested) & (closes == nested)))
 
 
 def trimmed(text) -> Column:

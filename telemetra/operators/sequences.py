@@ -9,6 +9,11 @@ many tasks. The only per-key ordering left is over a summary holding one row
 per chunk, which links each chunk to the chunks before it; that summary is
 joined back on ``(key, chunk)``, the partitioning the rows already have.
 
+The per-chunk pass is read twice (for the summary and for the join back), so
+its result is checkpointed to the session's shared checkpoint folder: upstream
+work such as JSON decoding then runs once, and the checkpoint keeps the
+``(key, chunk)`` partitioning, so the join back needs no second shuffle of the rows.
+
 Keys passed to :func:`with_previous` and :func:`with_running_max_before` must
 be non-NULL; :func:`assign_sessions` keeps a NULL key as its own group.
 """
@@ -22,6 +27,13 @@ TEN_MINUTES_MICROS = 10 * 60 * 1_000_000
 CHUNK = "_chunk"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    from telemetra.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _chunked(df: DataFrame, order_value: str, chunk_width: int) -> DataFrame:
     return df.withColumn(CHUNK, F.floor(F.col(order_value) / F.lit(chunk_width)).cast("long"))
 
@@ -37,8 +49,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     rows = _chunked(df, order[0], chunk_width)
     row = F.struct(*[F.col(c) for c in order + carry])
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    local = rows.select("*", F.lag(row).over(w).alias("_prev_local"),
-                        F.row_number().over(w).alias("_rn"))
+    local = _materialize(rows.select("*", F.lag(row).over(w).alias("_prev_local"),
+                                     F.row_number().over(w).alias("_rn")))
     last = local.groupBy(*keys, CHUNK).agg(F.max(row).alias("_last"))
     linked = last.select(*keys, CHUNK, F.lag("_last").over(
         Window.partitionBy(*keys).orderBy(CHUNK)).alias("_prev_chunk_last"))
@@ -53,7 +65,7 @@ def with_running_max_before(df: DataFrame, keys: list[str], order: str, value: s
     rows = _chunked(df, order, chunk_width)
     w = (Window.partitionBy(*keys, CHUNK).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.select("*", F.max(value).over(w).alias("_local_max"))
+    local = _materialize(rows.select("*", F.max(value).over(w).alias("_local_max")))
     per_chunk = local.groupBy(*keys, CHUNK).agg(F.max(value).alias("_chunk_max"))
     linked = per_chunk.select(*keys, CHUNK, F.max("_chunk_max").over(
         Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,8 +92,8 @@ def assign_sessions(df: DataFrame, key: str, time_col: str, gap_micros: int,
     marked = rows.select("*", F.lag(t).over(w).alias("_prev_t"))
     opens_inside = F.col("_prev_t").isNotNull() & (F.col(t) - F.col("_prev_t") > gap_micros)
     marked = marked.select("*", opens_inside.alias("_opens"))
-    local = marked.select("*", F.max(F.when(F.col("_opens"), F.col(t))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_start"))
+    local = _materialize(marked.select("*", F.max(F.when(F.col("_opens"), F.col(t))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_start")))
     summary = local.groupBy(*gkeys, CHUNK).agg(
         F.min(t).alias("_cmin"), F.max(t).alias("_cmax"),
         F.max(F.when(F.col("_opens"), F.col(t))).alias("_last_open"))

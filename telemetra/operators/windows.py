@@ -77,7 +77,8 @@ def session_rollup(telemetry: DataFrame, gap_seconds: float = 1.0, time_col: str
     from telemetra.operators.sequences import TEN_MINUTES_MICROS, assign_sessions
 
     gap_us = int(round(gap_seconds * 1_000_000))
-    sessions = assign_sessions(telemetry, key, time_col, gap_us, chunk_micros or TEN_MINUTES_MICROS)
+    narrow = telemetry.select(key, time_col, "data1", "data2")
+    sessions = assign_sessions(narrow, key, time_col, gap_us, chunk_micros or TEN_MINUTES_MICROS)
     grouped = sessions.groupBy(key, "session_start").agg(
         *rollup_measures(), F.max(time_col).alias("_last"))
     return grouped.select(

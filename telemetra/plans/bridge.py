@@ -10,7 +10,7 @@ from telemetra.operators.dedup import landed_dedup as _landed_dedup
 from telemetra.operators.traffic import routed_counts
 from telemetra.session import new_work_dir
 from telemetra.sinks.files import read_routed, write_routed
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_table, spread
 from telemetra.sources.landed import landed_message_scan as _scan
 
 DEFAULT_LIST_ID = 101  # subscription list the bridge runs with by default
@@ -20,6 +20,11 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mqtt_messages")
 
 
+def _parsed_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows for jobs that parse every payload (spread over all cores)."""
+    return spread(_landed(spark, tables_dir))
+
+
 def _filters(spark: SparkSession, tables_dir: str, list_id: int) -> list[str]:
     lists = B.load_filter_lists(read_table(spark, tables_dir, "sub_lists"), [list_id])
     return lists.get(list_id, [])
@@ -50,13 +55,13 @@ def envelope_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row with its envelope (NULL when the payload is not a JSON object)."""
     from telemetra.functions.payloads import with_envelope
 
-    landed = _landed(spark, tables_dir).select("landing_seq", "topic", "payload")
+    landed = _parsed_landed(spark, tables_dir).select("landing_seq", "topic", "payload")
     return with_envelope(landed, "payload", "topic", "envelope").select("landing_seq", "topic", "envelope")
 
 
 def bridge_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routable landed rows whose payload is not a JSON object, with the reason."""
-    return B.rejects(_landed(spark, tables_dir))
+    return B.rejects(_parsed_landed(spark, tables_dir))
 
 
 def route_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,12 +75,12 @@ def ingest_bridge(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_L
     This is the record set the streaming bridge (``telemetra.streaming.bridge``)
     writes to Kafka or to route folders.
     """
-    return B.bridge_records(_landed(spark, tables_dir), _filters(spark, tables_dir, list_id))
+    return B.bridge_records(_parsed_landed(spark, tables_dir), _filters(spark, tables_dir, list_id))
 
 
 def kafka_routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every routable object payload to its route folder and read the sink back."""
-    records = B.bridge_records(_landed(spark, tables_dir), None).drop("landing_seq")
+    records = B.bridge_records(_parsed_landed(spark, tables_dir), None).drop("landing_seq")
     path = new_work_dir(spark, "kafka_routed_sink")
     write_routed(records, path)
     return read_routed(spark, path)
@@ -83,7 +88,7 @@ def kafka_routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def routed_record_counts(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST_ID) -> DataFrame:
     """Bridge output per route and UTC hour: messages, distinct paths and bytes."""
-    rows = B.forwarded(_landed(spark, tables_dir), _filters(spark, tables_dir, list_id))
+    rows = B.forwarded(_parsed_landed(spark, tables_dir), _filters(spark, tables_dir, list_id))
     return routed_counts(rows)
 
 

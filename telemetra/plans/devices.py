@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.operators import devices as D
 from telemetra.operators import traffic as TR
 from telemetra.plans.rollups import telemetry, telemetry_with_ids
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_table, spread
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,17 +56,17 @@ def payload_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed traffic by first path level and payload shape."""
-    return TR.message_type_mix(_landed(spark, tables_dir))
+    return TR.message_type_mix(spread(_landed(spark, tables_dir)))
 
 
 def status_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and alarm messages per device and UTC hour."""
-    return TR.status_alarm_counts(_landed(spark, tables_dir))
+    return TR.status_alarm_counts(spread(_landed(spark, tables_dir)))
 
 
 def envelope_topic_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads whose own topic member disagrees with their path."""
-    return TR.envelope_topic_conflicts(_landed(spark, tables_dir))
+    return TR.envelope_topic_conflicts(spread(_landed(spark, tables_dir)))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

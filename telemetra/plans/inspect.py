@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import tables as TB
 from telemetra.operators.telemetry import typed_telemetry
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_table, spread
 from telemetra.sources.kafka import DEVICE_ROUTE_PREFIX, topic_predicate
 
 INSPECTED_TOPIC = "k_datanorthline-5"  # route the inspection jobs show by default
@@ -15,7 +15,7 @@ READING_LIMIT = 100                    # inspection filter: data1 below this
 
 def _typed(spark: SparkSession, tables_dir: str, topics=None, prefix=DEVICE_ROUTE_PREFIX,
            exclude=None) -> DataFrame:
-    src = read_table(spark, tables_dir, "broker_records").where(topic_predicate(topics, prefix, exclude))
+    src = spread(read_table(spark, tables_dir, "broker_records")).where(topic_predicate(topics, prefix, exclude))
     return typed_telemetry(src)
 
 

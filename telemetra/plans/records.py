@@ -11,7 +11,7 @@ from telemetra.operators import telemetry as TM
 from telemetra.operators import traffic as TR
 from telemetra.session import new_work_dir
 from telemetra.sinks.files import write_table
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_table, spread
 from telemetra.sources.kafka import DEVICE_ROUTE_PREFIX, raw_text, topic_predicate
 from telemetra.sources.schemas import READING_COLUMNS
 
@@ -23,6 +23,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "broker_records")
 
 
+def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records for jobs that parse every value (spread over all cores)."""
+    return spread(records(spark, tables_dir))
+
+
 def kafka_raw_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record values as text; NULL and non-UTF-8 values are skipped."""
     return raw_text(records(spark, tables_dir))
@@ -30,7 +35,7 @@ def kafka_raw_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_json_source(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
     """Typed telemetry of the chosen topics (default: every device route)."""
-    src = records(spark, tables_dir)
+    src = parsed_records(spark, tables_dir)
     if topics is not None:
         src = src.where(topic_predicate(topics))
     return TM.typed_telemetry(src)
@@ -38,17 +43,17 @@ def kafka_json_source(spark: SparkSession, tables_dir: str, topics: list[str] |
 
 def json_decode_coercing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record decoded leniently, with an ``is_bad`` flag."""
-    return TM.decoded_view(records(spark, tables_dir), strict=False)
+    return TM.decoded_view(parsed_records(spark, tables_dir), strict=False)
 
 
 def json_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record decoded accepting only JSON integers, with an ``is_bad`` flag."""
-    return TM.decoded_view(records(spark, tables_dir), strict=True)
+    return TM.decoded_view(parsed_records(spark, tables_dir), strict=True)
 
 
 def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write device-route records that cannot be typed to a quarantine folder; read it back."""
-    bad = TM.quarantine(records(spark, tables_dir))
+    bad = TM.quarantine(parsed_records(spark, tables_dir))
     path = new_work_dir(spark, "quarantine")
     write_table(bad, path)
     return spark.read.schema(bad.schema).parquet(path)
@@ -65,13 +70,13 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed telemetry rows as JSON objects with explicit nulls and UTC millisecond times."""
     from telemetra.functions.encode import encode_json
 
-    typed = TM.typed_telemetry(records(spark, tables_dir))
+    typed = TM.typed_telemetry(parsed_records(spark, tables_dir))
     return typed.select(encode_json(typed.columns, millis=True).alias("json"))
 
 
 def telemetry_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land typed telemetry partitioned by route and hour; replays are written once."""
-    typed = TM.typed_telemetry(records(spark, tables_dir), keep_ids=True)
+    typed = TM.typed_telemetry(parsed_records(spark, tables_dir), keep_ids=True)
     rows = typed.dropDuplicates(TM.RECORD_ID_COLUMNS).select("*", utc_hour("ts").alias("hour_start"))
     path = new_work_dir(spark, "telemetry_table")
     write_table(rows, path, partition_by=["kafka_topic", "hour_start"])
@@ -110,19 +115,19 @@ def route_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undeclared member names that device records carry, per Kafka topic."""
-    src = records(spark, tables_dir).where(F.col("topic").startswith(DEVICE_ROUTE_PREFIX))
+    src = parsed_records(spark, tables_dir).where(F.col("topic").startswith(DEVICE_ROUTE_PREFIX))
     return TR.schema_drift(src, ["topic", *READING_COLUMNS])
 
 
 def bridge_broker_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed vs stored volumes per route and UTC hour."""
-    return TR.reconcile(read_table(spark, tables_dir, "mqtt_messages"), records(spark, tables_dir))
+    return TR.reconcile(spread(read_table(spark, tables_dir, "mqtt_messages")), records(spark, tables_dir))
 
 
 def sql_over_tables(spark: SparkSession, tables_dir: str, view: str = "telemetry",
                     query: str = TELEMETRY_SQL) -> DataFrame:
     """Register typed telemetry under a name, print its schema, answer a SQL query."""
-    typed = TM.typed_telemetry(records(spark, tables_dir))
+    typed = TM.typed_telemetry(parsed_records(spark, tables_dir))
     typed.createOrReplaceTempView(view)
     spark.table(view).printSchema()
     return spark.sql(query)

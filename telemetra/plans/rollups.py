@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import windows
 from telemetra.operators.telemetry import typed_telemetry
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_table, spread
 
 
 def telemetry(spark: SparkSession, tables_dir: str, keep_ids: bool = False) -> DataFrame:
     """Typed telemetry of every device route in ``broker_records``."""
-    return typed_telemetry(read_table(spark, tables_dir, "broker_records"), keep_ids=keep_ids)
+    return typed_telemetry(spread(read_table(spark, tables_dir, "broker_records")), keep_ids=keep_ids)
 
 
 def tumbling_rollup(spark: SparkSession, tables_dir: str, size: str = windows.TUMBLING_SIZE) -> DataFrame:

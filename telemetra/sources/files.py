@@ -37,6 +37,21 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing) at least one task per core.
+
+    A large input already has many splits and is returned unchanged. A small one
+    held in a single file split would otherwise be parsed by one task; it is
+    redistributed round-robin first.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the known tables, read with its declared schema."""
     return read_parquet(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
