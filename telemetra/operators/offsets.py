@@ -9,6 +9,8 @@ from telemetra.operators.sequences import with_running_max_before
 
 # Offsets per chunk when ordering a partition's records (see operators.sequences).
 OFFSET_CHUNK = 1_000_000
+# Largest number of partition start offsets sent to every task instead of shuffled.
+BROADCAST_PARTITIONS = 1_000_000
 
 
 def latest_commits(group_offsets: DataFrame, group_id: str | None = None) -> DataFrame:
@@ -31,10 +33,15 @@ def resume_from(records: DataFrame, group_offsets: DataFrame, group_id: str) ->
 
     Partitions without a usable commit start at the end of the log and yield
     nothing. The commit table holds one row per partition after grouping, and the
-    join is an equi-join on ``(topic, partition)`` plus an offset bound.
+    join is an equi-join on ``(topic, partition)`` plus an offset bound; beyond
+    the broadcast bound, adaptive execution splits skewed partitions of the join.
     """
     starts = latest_commits(group_offsets, group_id).select(
         "kafka_topic", "partition", F.col("committed_offset").alias("_start"))
+    # One row per Kafka partition: broadcast when counted small, so a hot
+    # partition's records are never gathered into one join task.
+    if starts.count() <= BROADCAST_PARTITIONS:
+        starts = F.broadcast(starts)
     recs = records.select(F.col("topic").alias("kafka_topic"), "partition", "offset", "key", "value",
                           "timestamp")
     joined = recs.join(starts, ["kafka_topic", "partition"], "inner")

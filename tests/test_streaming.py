@@ -166,3 +166,20 @@ def test_native_session_stream_matches_batch(spark, odd, tmp_path):
     _run_to_memory(SR.session_rollup_stream(stream, delay="5 minutes"), "sess_out", str(tmp_path / "ck"))
     got = rows_of(spark.table("sess_out").where("topic <> 'closing/record'"))
     assert got == rows_of(windows.session_rollup(rollups.telemetry(spark, odd)))
+
+
+def test_console_jobs_run(spark, small, tmp_path):
+    from telemetra.streaming import jobs
+
+    folder = str(tmp_path / "records")
+    _split_into_files(f"{small}/broker_records.parquet", folder, 2, "timestamp")
+    for i, start in enumerate([
+        lambda ck: jobs.start_inspection(stream_parquet(spark, folder, KAFKA_RECORD_SCHEMA), ck,
+                                         trigger={"availableNow": True}),
+        lambda ck: jobs.start_rollup_console(stream_parquet(spark, folder, KAFKA_RECORD_SCHEMA), ck,
+                                             sessions=True, trigger={"availableNow": True}),
+    ]):
+        q = start(str(tmp_path / f"ck{i}"))
+        q.awaitTermination(600)
+        assert q.exception() is None
+        assert sum(p["numInputRows"] for p in q.recentProgress) == spark.read.parquet(folder).count()
