@@ -85,6 +85,11 @@ def member_map(text) -> Column:
     return F.from_json(_col(text), MEMBER_MAP, STRICT_JSON_OPTIONS)
 
 
+# A text that is one flat object: a single pair of braces, first and last, and
+# no brackets at all. Such a text cannot hold a second value.
+_FLAT_OBJECT = r"^\{[^\[\]{}]*+\}$"
+
+
 def _single_value(trimmed: Column, parsed_json: Column, closer: str) -> Column:
     """True when nothing but whitespace follows the first JSON value.
 
@@ -92,15 +97,17 @@ def _single_value(trimmed: Column, parsed_json: Column, closer: str) -> Column:
     belongs to the first value exactly when the text holds as many opening and
     closing brackets (outside strings) as that value; together with the text
     ending in the value's own closing bracket, trailing text is ruled out.
+
+    The count is only needed for texts with nested brackets; flat objects take
+    a single regex pass. The general check sits in a CASE branch so Spark's
+    common-subexpression elimination does not evaluate it for every row.
     """
-    # Fast path: one opening and one closing bracket in the whole text, the
-    # closing one last, leave no room for a second value.
-    simple = (_count_any(trimmed, "{[") == 1) & (_count_any(trimmed, "}]") == 1)
     skel = _skeleton(trimmed)
     opens = _count_any(skel, "{[")
     closes = _count_any(skel, "}]")
     nested = _count_any(_skeleton(parsed_json), "{[")
-    return trimmed.endswith(closer) & (simple | ((opens == nested) & (closes == nested)))
+    general = (opens == nested) & (closes == nested)
+    return trimmed.endswith(closer) & F.when(trimmed.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(general)
 
 
 def trimmed(text) -> Column:
@@ -114,6 +121,18 @@ def is_parsed_object(trimmed_text, members) -> Column:
     return F.coalesce(m.isNotNull() & _single_value(t, F.to_json(m), "}"), F.lit(False))
 
 
+def is_single_object(trimmed_text, keys, valid) -> Column:
+    """True when the text is exactly one JSON object, from cheap evidence.
+
+    ``keys`` is ``json_object_keys`` of the text (NULL unless it starts with an
+    object) and ``valid`` tells whether a strict parse of it succeeded. Only
+    texts with nested brackets are parsed again, to rule out trailing text.
+    """
+    t = _col(trimmed_text)
+    return F.coalesce(_col(keys).isNotNull() & _col(valid)
+                      & _single_value(t, F.to_json(member_map(t)), "}"), F.lit(False))
+
+
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON object (repeated names allowed)."""
     t = _trimmed(text)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.functions import payloads as P
 from telemetra.operators.rows import select_where
@@ -33,6 +34,14 @@ REPEATED_MEMBER = "repeated_member"
 BAD_FIELD = "bad_field"
 
 TELEMETRY_COLUMNS = ["topic", *READING_COLUMNS, "ts"]
+
+# Members a typed record is read for, each kept with its JSON type, plus a column
+# that receives the text of records the strict parser rejects.
+_CORRUPT = "_corrupt"
+_MEMBER_STRUCT = T.StructType(
+    [T.StructField("topic", T.VariantType())]
+    + [T.StructField(c, T.VariantType()) for c in READING_COLUMNS]
+    + [T.StructField(_CORRUPT, T.StringType())])
 RECORD_ID_COLUMNS = ["kafka_topic", "partition", "offset"]
 
 
@@ -50,13 +59,19 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
         P.utf8_text("value").alias("_text"),
     )
     trimmed = base.select("*", P.trimmed("_text").alias("_t"))
-    parsed = trimmed.select("*", P.member_map("_t").alias("_m"))
+    # Only the declared members are materialised; the key list gives object-ness
+    # and repeated names without building the other members.
+    parsed = trimmed.select(
+        "*", F.json_object_keys("_t").alias("_keys"),
+        F.from_json("_t", _MEMBER_STRUCT, {**P.STRICT_JSON_OPTIONS,
+                                           "columnNameOfCorruptRecord": _CORRUPT}).alias("_s"))
     members = parsed.select(
         "*",
-        P.is_parsed_object("_t", "_m").alias("_is_object"),
-        (F.size(F.map_keys("_m")) != F.size(F.array_distinct(F.map_keys("_m")))).alias("_repeated"),
-        P.member_topic(F.col("_m")).alias("_topic"),
-        *[F.try_element_at("_m", F.lit(c)).alias(f"_x_{c}") for c in READING_COLUMNS],
+        P.is_single_object("_t", "_keys", F.col("_s").getField(_CORRUPT).isNull()).alias("_is_object"),
+        (F.size("_keys") != F.size(F.array_distinct("_keys"))).alias("_repeated"),
+        F.when(F.schema_of_variant(F.col("_s.topic")) == "STRING",
+               F.variant_get(F.col("_s.topic"), "$", "string")).alias("_topic"),
+        *[F.col("_s").getField(c).alias(f"_x_{c}") for c in READING_COLUMNS],
     )
     converted = members.select(
         "*", *[convert(F.col(f"_x_{c}")).alias(f"_v_{c}") for c in READING_COLUMNS])
