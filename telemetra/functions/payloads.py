@@ -102,14 +102,19 @@ def _single_value(trimmed: Column, parsed_json: Column, closer: str) -> Column:
     a single regex pass. The general check sits in a CASE branch so Spark's
     common-subexpression elimination does not evaluate it for every row.
     """
-    skel = _skeleton(trimmed)
-    opens = _count_any(skel, "{[")
-    closes = _count_any(skel, "}]")
-    nested = _count_any(_skeleton(parsed_json), "{[")
-    general = (opens == nested) & (closes == nested)
+    general = F.array_sort(F.split(_brackets(trimmed), "")) == F.array_sort(F.split(_brackets(parsed_json), ""))
     return trimmed.endswith(closer) & F.when(trimmed.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(general)
 
 
+def _brackets(text: Column) -> Column:
+    """The text's brackets outside strings, ``[``/``]`` written as ``{``/``}``.
+
+    Two texts hold as many opening and closing brackets exactly when these
+    strings, sorted, are equal.
+    """
+    return F.translate(F.regexp_replace(_skeleton(text), r"[^\[\]{}]", ""), "[]", "{}")
+
+
 def trimmed(text) -> Column:
     """The text without the whitespace JSON allows around a value."""
     return _trimmed(text)
@@ -139,6 +144,11 @@ def is_json_object(text) -> Column:
     return is_parsed_object(t, member_map(t))
 
 
+def is_other_json(text) -> Column:
+    """True when the text is one JSON value that is not an object."""
+    return _is_other_json(text)
+
+
 def _is_other_json(text) -> Column:
     t = _trimmed(text)
     v = F.try_parse_json(t)

@@ -81,7 +81,7 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(F.col("_text").isNull(), F.lit(NOT_UTF8))
               .when(~F.col("_is_object"),
-                    F.when(P.payload_shape("value") == P.OTHER_JSON, F.lit(NOT_OBJECT))
+                    F.when(P.is_other_json("_t"), F.lit(NOT_OBJECT))
                     .otherwise(F.lit(NOT_JSON)))
               .when(F.col("_repeated"), F.lit(REPEATED_MEMBER))
               .when(~fields_ok, F.lit(BAD_FIELD)))

@@ -44,6 +44,14 @@ CASES = [
     (b'\xff\xfe{}', ("not_utf8", None), ("not_utf8", None)),
     (b'{"data1":1,"data1":2}', ("repeated_member", None), ("repeated_member", None)),
     (None, ("null_value", None), ("null_value", None)),
+    (b'{"a":{"b":1}} x', ("not_json", None), ("not_json", None)),
+    (b'{"a":[1]}]', ("not_json", None), ("not_json", None)),
+    (b'{"a":[1]} {"b":2}', ("not_json", None), ("not_json", None)),
+    (b'{"a":"}{","data1":3}', (None, 3), (None, 3)),
+    (b'{"n":{"x":[{}]},"data1":2}\n', (None, 2), (None, 2)),
+    (b' {"data1":[1,2]} ', ("bad_field", None), ("bad_field", None)),
+    (b"{'data1':1}", ("not_json", None), ("not_json", None)),
+    (b'{"data1":NaN}', ("not_json", None), ("not_json", None)),
 ]
 
 
