@@ -54,6 +54,8 @@ def score(telemetry: DataFrame, profiles: DataFrame, readings: list[str],
 def flag_unusual(telemetry: DataFrame, readings: list[str] | None = None,
                  threshold: float = DEFAULT_THRESHOLD, min_history: int = MIN_HISTORY) -> DataFrame:
     """Learn each device's profile from its history and return its unusual readings."""
+    from telemetra.operators.rows import materialize
+
     readings = readings or ["data1", "data2"]
-    profiles = learn_profiles(telemetry, readings)
+    profiles = materialize(learn_profiles(telemetry, readings))
     return score(telemetry, profiles, readings, threshold, min_history)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.operators.rows import materialize
 from telemetra.sources.schemas import LANDED_SCHEMA
 
 REDELIVERY_WINDOW_SECONDS = 10
@@ -45,5 +46,10 @@ def drop_redeliveries(kept: DataFrame, window_seconds: int = REDELIVERY_WINDOW_S
 
 
 def landed_dedup(landed: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS) -> DataFrame:
-    """Landed rows without retries and redeliveries; columns of the landing table."""
-    return drop_redeliveries(collapse_retries(landed), window_seconds).select(*LANDED_COLUMNS)
+    """Landed rows without retries and redeliveries; columns of the landing table.
+
+    The collapsed rows are read three times (originals, redeliveries, result),
+    so they are materialised once.
+    """
+    kept = materialize(collapse_retries(landed))
+    return drop_redeliveries(kept, window_seconds).select(*LANDED_COLUMNS)

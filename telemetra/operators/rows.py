@@ -20,3 +20,16 @@ def select_where(df: DataFrame, condition: Column, columns: list[str | Column])
     row = F.struct(*cols)
     kept = df.select(F.explode(F.array_compact(F.array(F.when(condition, row)))).alias("_row"))
     return kept.select("_row.*")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    For intermediate results that several branches of a job read: the work
+    before it then runs once, and lineage is cut, so a lost executor does not
+    force a recomputation from the raw input.
+    """
+    from telemetra.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

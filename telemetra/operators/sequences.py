@@ -23,17 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.operators.rows import materialize as _materialize
+
 TEN_MINUTES_MICROS = 10 * 60 * 1_000_000
 CHUNK = "_chunk"
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    from telemetra.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _chunked(df: DataFrame, order_value: str, chunk_width: int) -> DataFrame:
     return df.withColumn(CHUNK, F.floor(F.col(order_value) / F.lit(chunk_width)).cast("long"))
 

@@ -69,3 +69,27 @@ def start_rollup_to_database(records: DataFrame, url: str, table: str, propertie
                                  ["topic", "window_start", "window_end"], properties)
 
     return start_callback(rollup, write, checkpoint, trigger=trigger)
+
+
+def start_telemetry_table(records: DataFrame, table_path: str, quarantine_path: str,
+                          checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land typed telemetry partitioned by route and UTC hour, and quarantine bad records.
+
+    Both outputs are Spark file sinks: each micro-batch is committed once in the
+    sink's log, so a replayed batch is not written twice, and the checkpoints
+    resume the source after a stop.
+    """
+    import os
+
+    from telemetra.functions.timefmt import utc_hour
+    from telemetra.operators.telemetry import split_good_bad
+
+    good, bad = split_good_bad(records)
+    table = good.select("*", utc_hour("ts").alias("hour_start"))
+    trig = trigger or {"availableNow": True}
+    q1 = (table.writeStream.format("parquet").partitionBy("kafka_topic", "hour_start")
+          .option("path", table_path).option("checkpointLocation", os.path.join(checkpoint, "table"))
+          .trigger(**trig).start())
+    q2 = (bad.writeStream.format("parquet").option("path", quarantine_path)
+          .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).trigger(**trig).start())
+    return q1, q2

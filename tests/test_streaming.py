@@ -183,3 +183,19 @@ def test_console_jobs_run(spark, small, tmp_path):
         q.awaitTermination(600)
         assert q.exception() is None
         assert sum(p["numInputRows"] for p in q.recentProgress) == spark.read.parquet(folder).count()
+
+
+def test_telemetry_table_stream_matches_batch(spark, odd, tmp_path):
+    from telemetra.plans import records
+    from telemetra.streaming import jobs
+
+    folder = str(tmp_path / "records")
+    _split_into_files(f"{odd}/broker_records.parquet", folder, 3, "offset")
+    stream = stream_parquet(spark, folder, KAFKA_RECORD_SCHEMA, max_files_per_trigger=1)
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    for q in jobs.start_telemetry_table(stream, table, quarantine, str(tmp_path / "ck")):
+        q.awaitTermination(600)
+    batch = records.telemetry_table_write(spark, odd)
+    got = spark.read.schema(batch.schema).parquet(table).select(*batch.columns)
+    assert rows_of(got) == rows_of(batch)
+    assert rows_of(spark.read.parquet(quarantine)) == rows_of(records.bad_record_quarantine(spark, odd))
