@@ -47,6 +47,11 @@ STRICT_JSON_OPTIONS = {
 
 MEMBER_MAP = T.MapType(T.StringType(), T.VariantType())
 
+# A parse that materialises nothing: it only records whether the text is valid.
+CORRUPT_FIELD = "_corrupt"
+_SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+_SYNTAX_OPTIONS = {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_FIELD}
+
 # Payload shapes, from best to worst.
 OBJECT = "object"
 OTHER_JSON = "other_json"
@@ -138,10 +143,20 @@ def is_single_object(trimmed_text, keys, valid) -> Column:
                       & _single_value(t, F.to_json(member_map(t)), "}"), F.lit(False))
 
 
+def object_keys(trimmed_text) -> Column:
+    """Top-level member names in order, repeats kept; NULL unless the text starts with an object."""
+    return F.json_object_keys(_col(trimmed_text))
+
+
+def strictly_valid(trimmed_text) -> Column:
+    """True when a strict JSON parse of the text's first value succeeds."""
+    return F.from_json(_col(trimmed_text), _SYNTAX_ONLY, _SYNTAX_OPTIONS).getField(CORRUPT_FIELD).isNull()
+
+
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON object (repeated names allowed)."""
     t = _trimmed(text)
-    return is_parsed_object(t, member_map(t))
+    return is_single_object(t, object_keys(t), strictly_valid(t))
 
 
 def is_other_json(text) -> Column:
@@ -189,6 +204,23 @@ def envelope_from_members(members, topic) -> Column:
     return F.to_json(with_topic)
 
 
+def _spliced_envelope(trimmed_text, keys, topic) -> Column:
+    """The envelope written by splicing member ``topic`` into the object's text.
+
+    For an object without repeated names the payload text is kept as it is,
+    with ``"topic": <path>`` inserted after the opening brace unless the object
+    already has a ``topic`` member. Objects with repeated names are rebuilt from
+    their parsed members, keeping the last value of each name.
+    """
+    t, k = _col(trimmed_text), _col(keys)
+    path = F.to_json(F.struct(_col(topic).alias("topic")), {"ignoreNullFields": "false"})
+    spliced = F.when(F.size(k) == 0, path).otherwise(
+        F.concat(F.regexp_replace(path, r"\}$", ","), t.substr(F.lit(2), F.length(t))))
+    return (F.when(F.size(k) != F.size(F.array_distinct(k)), envelope_from_members(member_map(t), topic))
+            .when(F.array_contains(k, "topic"), t)
+            .otherwise(spliced))
+
+
 def envelope(payload, topic) -> Column:
     """The bridge envelope: the payload object plus member ``topic`` set to the path.
 
@@ -197,15 +229,17 @@ def envelope(payload, topic) -> Column:
     not one UTF-8 JSON object.
     """
     t = _trimmed(utf8_text(payload))
-    m = member_map(t)
-    return F.when(is_parsed_object(t, m), envelope_from_members(m, topic))
+    k = object_keys(t)
+    return F.when(is_single_object(t, k, strictly_valid(t)), _spliced_envelope(t, k, topic))
 
 
 def with_envelope(df, payload: str = "payload", topic: str = "topic", out: str = "envelope"):
-    """``df`` plus column ``out`` (see :func:`envelope`), parsing each payload once."""
+    """``df`` plus column ``out`` (see :func:`envelope`), checking each payload once."""
     staged = df.select("*", _trimmed(utf8_text(payload)).alias("_env_t"))
-    staged = staged.select("*", member_map("_env_t").alias("_env_m"))
-    env = F.when(is_parsed_object("_env_t", "_env_m"), envelope_from_members("_env_m", topic))
+    staged = staged.select("*", object_keys("_env_t").alias("_env_k"),
+                           strictly_valid("_env_t").alias("_env_ok"))
+    env = F.when(is_single_object("_env_t", "_env_k", "_env_ok"),
+                 _spliced_envelope("_env_t", "_env_k", topic))
     return staged.select(*df.columns, env.alias(out))
 
 

@@ -129,9 +129,10 @@ def schema_drift(records: DataFrame, declared: list[str]) -> DataFrame:
     """Top-level member names beyond ``declared``, with records holding each, per topic."""
     text = P.trimmed(P.utf8_text("value"))
     staged = records.select(F.col("topic").alias("kafka_topic"), text.alias("_t"))
-    staged = staged.select("kafka_topic", "_t", P.member_map("_t").alias("_m"))
-    objects = select_where(staged, P.is_parsed_object("_t", "_m"),
-                           ["kafka_topic", F.map_keys("_m").alias("_keys")])
+    staged = staged.select("kafka_topic", "_t", P.object_keys("_t").alias("_k"),
+                           P.strictly_valid("_t").alias("_ok"))
+    objects = select_where(staged, P.is_single_object("_t", "_k", "_ok"),
+                           ["kafka_topic", F.col("_k").alias("_keys")])
     names = objects.select("kafka_topic", F.explode(F.array_distinct("_keys")).alias("member"))
     return (names.where(~F.col("member").isin(declared))
             .groupBy("kafka_topic", "member").agg(F.count(F.lit(1)).alias("records")))

@@ -159,3 +159,31 @@ def test_schema_drift_and_reconciliation(spark, request, tables):
     keys = set(landed) | set(stored)
     want = Counter((k[0], k[1], landed[k], stored[k], stored[k] - landed[k]) for k in keys)
     assert rows_of(records.bridge_broker_reconciliation(spark, folder)) == want
+
+
+ENVELOPES = [  # made-up payloads and the envelope each must give
+    ("a/b/c/d", b'{"data1":1}', {"topic": "a/b/c/d", "data1": 1}),
+    ("a/b/c", b'{"topic":"x"}', {"topic": "x"}),
+    ("a/b/c", '{"n":{"b":[1,"é"]},"z":null}'.encode(), {"topic": "a/b/c", "n": {"b": [1, "é"]}, "z": None}),
+    ("a/bc/d", b'{}', {"topic": "a/bc/d"}),
+    ("a/b/c", b' {\n "k" : 12345678901234567890 }\n', {"topic": "a/b/c", "k": 12345678901234567890}),
+    ("a/b/c", b'{"k":1,"k":2}', {"topic": "a/b/c", "k": 2}),
+    ("a/b/c", b'{"topic":"p","topic":"q"}', {"topic": "q"}),
+    ("a/b/c", b'status1', None),
+    ("a/b/c", b'[1]', None),
+    ("a/b/c", b'{"a":1} x', None),
+    ("a/b/c", b'', None),
+    ("a/b/c", b'\xff{}', None),
+]
+
+
+def test_envelope_golden_cases(spark):
+    from telemetra.functions.payloads import envelope
+
+    df = spark.createDataFrame([(t, bytearray(p)) for t, p, _ in ENVELOPES], "topic string, payload binary")
+    got = [r["e"] for r in df.select(envelope("payload", "topic").alias("e")).collect()]
+    for (topic, payload, want), text in zip(ENVELOPES, got):
+        assert (None if text is None else json.loads(text)) == want, payload
+        if text is not None:
+            names = json.loads(text, object_pairs_hook=lambda pairs: [k for k, _ in pairs])
+            assert len(names) == len(set(names)), text
