@@ -49,12 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "local").startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="telemetra-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's own checkpoint setting applies.
+        return root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
