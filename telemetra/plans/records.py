@@ -74,13 +74,27 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select(encode_json(typed.columns, millis=True).alias("json"))
 
 
+WRITE_SPREAD = 64  # tasks a single route and hour may be written by
+
+
 def telemetry_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land typed telemetry partitioned by route and hour; replays are written once."""
+    """Land typed telemetry partitioned by route and hour; replays are written once.
+
+    One shuffle does both jobs: rows are hashed by route, hour and a bucket of
+    their record id, so copies of a record meet in one task (and are dropped
+    there) and each route-hour is written by at most ``WRITE_SPREAD`` tasks,
+    which bounds both the files per folder and the share of a hot route.
+    """
     typed = TM.typed_telemetry(parsed_records(spark, tables_dir), keep_ids=True)
-    rows = typed.dropDuplicates(TM.RECORD_ID_COLUMNS).select("*", utc_hour("ts").alias("hour_start"))
+    rows = typed.select("*", utc_hour("ts").alias("hour_start"),
+                        F.pmod(F.xxhash64("partition", "offset"), F.lit(WRITE_SPREAD)).alias("_bucket"))
+    keys = ["kafka_topic", "hour_start", "_bucket"]
+    deduped = (rows.repartition(*keys)
+               .dropDuplicates([*keys, "partition", "offset"])
+               .drop("_bucket"))
     path = new_work_dir(spark, "telemetry_table")
-    write_table(rows, path, partition_by=["kafka_topic", "hour_start"])
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    write_table(deduped, path, partition_by=["kafka_topic", "hour_start"])
+    return spark.read.schema(deduped.schema).parquet(path).select(*deduped.columns)
 
 
 def resume_from_offsets(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
