@@ -23,7 +23,7 @@ MIN_HISTORY = 20              # readings needed before a device is scored
 BROADCAST_DEVICES = 1_000_000  # largest profile table sent to every task
 
 
-def learn_profiles(telemetry: DataFrame, readings: list[str], accuracy: int = 10_000) -> DataFrame:
+def learn_profiles(telemetry: DataFrame, readings: list[str], accuracy: int = 1_000) -> DataFrame:
     """Per device: count, median and robust spread of each reading."""
     aggs = [F.count(F.lit(1)).alias("history")]
     for r in readings:

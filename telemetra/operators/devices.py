@@ -17,7 +17,6 @@ from telemetra.functions.timefmt import utc_hour
 from telemetra.operators.sequences import TEN_MINUTES_MICROS, assign_sessions, with_previous
 
 DEVICE_KINDS = ["data", "status", "alarm"]  # first levels that belong to a device
-WINDOWS_PER_HOUR = 720                      # 5-second windows in one hour
 
 
 def status_text(payload) -> F.Column:
@@ -125,11 +124,13 @@ def approx_distinct_devices(telemetry_with_ids: DataFrame, rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("topic", rsd).alias("devices")))
 
 
-def approx_quantiles(telemetry: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_quantiles(telemetry: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Estimated median and 99th percentile of ``data1`` per device.
 
     ``percentile_approx`` keeps a bounded sketch per device and merges partial
-    sketches across tasks; rank error is at most ``1/accuracy`` of the count.
+    sketches across tasks; rank error is at most ``1/accuracy`` of the count
+    (0.1% by default, well inside the 1% a report needs), and sketch memory
+    grows with ``accuracy``, not with the device's row count.
     """
     q = F.percentile_approx("data1", [0.5, 0.99], accuracy)
     grouped = (telemetry.where(F.col("topic").isNotNull() & F.col("data1").isNotNull())
