@@ -18,7 +18,8 @@ def select_where(df: DataFrame, condition: Column, columns: list[str | Column])
     """``df.where(condition).select(columns)``, evaluating ``condition`` after ``df``'s projections."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     row = F.struct(*cols)
-    kept = df.select(F.explode(F.array_compact(F.array(F.when(condition, row)))).alias("_row"))
+    # explode yields no row for a NULL array, so failing rows simply vanish.
+    kept = df.select(F.explode(F.when(condition, F.array(row))).alias("_row"))
     return kept.select("_row.*")
 
 
