@@ -187,3 +187,19 @@ def test_envelope_golden_cases(spark):
         if text is not None:
             names = json.loads(text, object_pairs_hook=lambda pairs: [k for k, _ in pairs])
             assert len(names) == len(set(names)), text
+
+
+def test_many_lists_are_matched_in_several_passes(spark):
+    from collections import Counter as C
+
+    from telemetra.operators.bridge import LISTS_PER_PASS, tag_with_lists
+
+    # Made-up filter lists, more than one pass holds, over made-up paths.
+    lists = {i: [f"data/site-{i % 7}/#", "alarm/+"] if i % 2 else [f"status/site-{i % 5}/+"]
+             for i in range(LISTS_PER_PASS + 9)}
+    paths = ["data/site-3/line/dev", "alarm/x", "status/site-2/dev", "status/site-2/dev/extra", "$SYS/a"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "landing_seq long, topic string")
+    got = C(tuple(r) for r in tag_with_lists(df, lists, ["landing_seq", "topic"]).collect())
+    want = C((lid, i, p) for lid, flt in lists.items() for i, p in enumerate(paths)
+             if any(brute.mqtt_match(f, p) for f in flt))
+    assert got == want
