@@ -253,14 +253,20 @@ def _is_absent_or_null(x: Column) -> Column:
     return x.isNull() | F.is_variant_null(x)
 
 
-def coerce_int(x: Column) -> Column:
+def member_type(x: Column) -> Column:
+    """The JSON type of a member as Spark names it (``BIGINT``, ``STRING``, ...)."""
+    return F.schema_of_variant(x)
+
+
+def coerce_int(x: Column, ty: Column | None = None) -> Column:
     """A member as INT the way a lenient JSON reader does it.
 
     JSON integers in range, fractions truncated toward zero and strings holding a
     decimal integer give a value; booleans, nested values, other text and values
     outside INT range give NULL (callers flag those with :func:`int_member_ok`).
+    ``ty`` is the member's :func:`member_type` when already computed.
     """
-    ty = F.schema_of_variant(x)
+    ty = member_type(x) if ty is None else ty
     as_text = F.variant_get(x, "$", "string")
     return (F.when(_is_absent_or_null(x), F.lit(None).cast("int"))
             .when(ty == "STRING",
@@ -268,9 +274,9 @@ def coerce_int(x: Column) -> Column:
             .when(ty.rlike(_NUMERIC_TYPE), F.try_variant_get(x, "$", "int")))
 
 
-def strict_int(x: Column) -> Column:
+def strict_int(x: Column, ty: Column | None = None) -> Column:
     """A member as INT only when it is a JSON integer within INT range."""
-    ty = F.schema_of_variant(x)
+    ty = member_type(x) if ty is None else ty
     return (F.when(_is_absent_or_null(x), F.lit(None).cast("int"))
             .when(ty.rlike(_INTEGER_TYPE), F.try_variant_get(x, "$", "int")))
 

@@ -73,8 +73,11 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
                F.variant_get(F.col("_s.topic"), "$", "string")).alias("_topic"),
         *[F.col("_s").getField(c).alias(f"_x_{c}") for c in READING_COLUMNS],
     )
-    converted = members.select(
-        "*", *[convert(F.col(f"_x_{c}")).alias(f"_v_{c}") for c in READING_COLUMNS])
+    # Each member's JSON type is computed once and read by the conversion.
+    typed_members = members.select(
+        "*", *[P.member_type(F.col(f"_x_{c}")).alias(f"_ty_{c}") for c in READING_COLUMNS])
+    converted = typed_members.select(
+        "*", *[convert(F.col(f"_x_{c}"), F.col(f"_ty_{c}")).alias(f"_v_{c}") for c in READING_COLUMNS])
     fields_ok = F.lit(True)
     for c in READING_COLUMNS:
         fields_ok = fields_ok & P.int_member_ok(F.col(f"_x_{c}"), F.col(f"_v_{c}"))
