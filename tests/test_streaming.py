@@ -199,3 +199,18 @@ def test_telemetry_table_stream_matches_batch(spark, odd, tmp_path):
     got = spark.read.schema(batch.schema).parquet(table).select(*batch.columns)
     assert rows_of(got) == rows_of(batch)
     assert rows_of(spark.read.parquet(quarantine)) == rows_of(records.bad_record_quarantine(spark, odd))
+
+
+def test_processing_time_rollup_keeps_every_reading(spark, small):
+    from pyspark.sql import functions as F
+
+    from telemetra.plans import streams
+
+    got = streams.processing_time_rollup(spark, small)
+    typed = rollups.telemetry(spark, small)
+    # Wall-clock windows have no fixed bounds; the sums per device must still add up.
+    per_device = got.groupBy("topic").agg(F.sum("acc_data1").alias("s1"), F.sum("acc_data2").alias("s2"))
+    want = typed.groupBy("topic").agg(F.sum(F.col("data1").cast("long")).alias("s1"),
+                                      F.sum(F.col("data2").cast("long")).alias("s2"))
+    assert rows_of(per_device) == rows_of(want)
+    assert got.where("window_end <= window_start").count() == 0
