@@ -214,3 +214,16 @@ def test_processing_time_rollup_keeps_every_reading(spark, small):
                                       F.sum(F.col("data2").cast("long")).alias("s2"))
     assert rows_of(per_device) == rows_of(want)
     assert got.where("window_end <= window_start").count() == 0
+
+
+def test_watermarked_job_emits_only_closed_windows_exactly(spark, small):
+    from telemetra.plans import streams
+
+    emitted = rows_of(streams.watermarked_tumbling_rollup(spark, small))
+    batch = rows_of(rollups.tumbling_rollup(spark, small))
+    # Every window the stream emitted is the batch result for it; windows still
+    # open when the input ended are the only ones missing.
+    assert emitted and not (emitted - batch)
+    last = max(r[2] for r in batch)
+    missing = batch - emitted
+    assert all(r[2] > last - dt.timedelta(seconds=15) for r in missing)
