@@ -227,3 +227,17 @@ def test_watermarked_job_emits_only_closed_windows_exactly(spark, small):
     last = max(r[2] for r in batch)
     missing = batch - emitted
     assert all(r[2] > last - dt.timedelta(seconds=15) for r in missing)
+
+
+def test_restarted_publisher_writes_each_window_once(spark, small):
+    import json
+    from collections import Counter as C
+
+    from telemetra.plans import streams
+
+    written = streams.rollup_exactly_once_kafka(spark, small).collect()
+    keys = C((json.loads(r["value"])["topic"], json.loads(r["value"])["window_start"]) for r in written)
+    assert keys and max(keys.values()) == 1
+    assert {r["kafka_topic"] for r in written} == {"kafka_data"}
+    closed = streams.watermarked_tumbling_rollup(spark, small)
+    assert len(keys) == closed.count()
