@@ -119,16 +119,18 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     time, as files or a checkpoint do. A column named cuts is replaced.
     """
     documents = documents.drop("cuts").withColumn("_row", F.monotonically_increasing_id())
-    texts = documents.select(F.struct(F.col(key).alias("key"), "_row").alias("_doc"), text)
-    wrap = lambda table: add_columns(table, "lines array<long>, words array<int>, starts array<int>",
-                                     lambda batch: wrapped_lines(batch.column(text))).drop(text)
-    places = wrap(texts).select("_doc", F.explode(F.array_distinct("lines")).alias("line"))
-    owners = places.groupBy("line").agg(F.min("_doc").alias("_owner"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links = materialize(places.join(owners, "line").where("_doc != _owner").select("_doc", "_owner").distinct())
-    # only documents with a line in common are aligned, so only theirs are wrapped and kept
-    linked = links.select(F.explode(F.array("_doc._row", "_owner._row")).alias("_row")).distinct()
-    lines = materialize(wrap(documents.join(linked, "_row").select("_row", text)))
-    pairs = (links.select(F.col("_doc._row").alias("_row"), F.col("_owner._row").alias("_owner")).join(lines, "_row")
+    wrapped = add_columns(documents.select(F.col(key).alias("_key"), "_row", text),
+                          "lines array<long>, words array<int>, starts array<int>",
+                          lambda batch: wrapped_lines(batch.column(text))).drop(text)
+    places = wrapped.select("_key", "_row", F.explode(F.array_distinct("lines")).alias("line"))
+    owners = (places.groupBy("line").agg(F.min(F.struct("_key", "_row"))["_row"].alias("_owner"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    links = materialize(places.select("_row", "line").join(owners, "line").where("_row != _owner")
+                        .select("_row", "_owner").distinct())
+    # only documents with a line in common are aligned
+    linked = links.select(F.explode(F.array("_row", "_owner")).alias("_row")).distinct()
+    lines = materialize(wrapped.drop("_key").join(linked, "_row"))
+    pairs = (links.join(lines, "_row")
              .join(lines.select(F.col("_row").alias("_owner"), F.col("lines").alias("earlier")), "_owner").drop("_owner"))
     cuts = add_columns(pairs, "cuts array<struct<start:int,stop:int,words:int>>", lambda batch: align(batch, block_words))
     cuts = (cuts.where("size(cuts) > 0").groupBy("_row")
