@@ -118,12 +118,17 @@ class Benchmark:
             wanted = self.numbers[start[one[more]] + depth]
             low[more], high[more] = (narrowed(words, order, low[more], high[more], depth, wanted, after)
                                      for after in (False, True))
-        # every place of every window, in every benchmark text that has it
-        low, count = low[same.ravel()], (high - low)[same.ravel()]
-        query = np.repeat(start, count)
+        # every place of every window, once for each benchmark text that has it
+        same = same.ravel()
+        _, own = np.unique(same * (self.item[-1] + 1) + self.item[self.place], return_index=True)
+        looked_up = np.zeros(len(self.numbers), bool)
+        looked_up[start[own]] = True
+        low, count = low[same[own]], (high - low)[same[own]]
+        query = np.repeat(start[own], count)
         rank = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        place, length = order[rank], np.repeat(self.length, count)
-        begins = (query == 0) | (place == 0)
+        place, length = order[rank], np.repeat(self.length[own], count)
+        # a match that goes on from the window before is found from there
+        begins = (query == 0) | (place == 0) | ~looked_up[query - 1]
         begins |= (self.numbers[query - 1] != words[place - 1]) | (words[place - 1] == 0)
         query, place, length = query[begins], place[begins], length[begins]
         growing = np.arange(len(query))
