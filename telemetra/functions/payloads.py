@@ -3,14 +3,11 @@
 Everything here is a built-in Spark expression, so it runs inside the JVM and
 within whole-stage code generation where Spark supports it.
 
-Two facts about Spark's JSON readers shape the design:
-
-* Both ``from_json`` and ``try_parse_json`` stop after the first JSON value and
-  ignore what follows (``{"a":1} junk`` parses). A payload is accepted as *one*
-  JSON value only when the trailing-text check below also passes.
-* ``from_json`` into ``map<string,variant>`` keeps every member, repeated names
-  included and in order, with its JSON type. That one parse serves the object
-  check, the repeated-name check, envelopes and typed decoding.
+Spark's JSON readers stop after the first JSON value and ignore what follows
+(``{"a":1} junk`` parses). So a text is put into an object between two members, and
+counts as *one* JSON value only when that object has exactly these two members.
+No step recurses over the text or keeps its members, so its length, its nesting and
+repeated names in it don't matter.
 """
 
 from __future__ import annotations
@@ -22,17 +19,6 @@ from pyspark.sql import types as T
 # Whitespace JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
 
-# A JSON string literal, written so Java's regex engine does not recurse per
-# character (long strings would otherwise overflow its stack).
-STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-
-# A complete JSON scalar: string, number or literal.
-JSON_SCALAR = (
-    r'(?:"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*"'
-    r'|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
-    r'|true|false|null)'
-)
-
 # Parser options that keep Spark's JSON reader to standard JSON.
 STRICT_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -76,15 +62,6 @@ def _trimmed(text) -> Column:
     return F.btrim(_col(text), F.lit(JSON_WHITESPACE))
 
 
-def _count_any(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
-
-
-def _skeleton(text: Column) -> Column:
-    """The text with every string literal emptied, leaving only structure."""
-    return F.regexp_replace(text, STRING_LITERAL, '""')
-
-
 def member_map(text) -> Column:
     """Members of a JSON object as ``map<string,variant>`` (repeats kept), else NULL."""
     return F.from_json(_col(text), MEMBER_MAP, STRICT_JSON_OPTIONS)
@@ -95,29 +72,17 @@ def member_map(text) -> Column:
 _FLAT_OBJECT = r"^\{[^\[\]{}]*+\}$"
 
 
-def _single_value(trimmed: Column, parsed_json: Column, closer: str) -> Column:
-    """True when nothing but whitespace follows the first JSON value.
-
-    ``parsed_json`` is the first value re-serialised. Every container of the text
-    belongs to the first value exactly when the text holds as many opening and
-    closing brackets (outside strings) as that value; together with the text
-    ending in the value's own closing bracket, trailing text is ruled out.
+def _single_value(trimmed: Column) -> Column:
+    """True when the text is one JSON value with nothing after it.
 
-    The count is only needed for texts with nested brackets; flat objects take
-    a single regex pass. The general check sits in a CASE branch so Spark's
-    common-subexpression elimination does not evaluate it for every row.
+    The member behind the text is named by the text's hash, which no text can hold
+    of itself, so no text can bring that member along. Flat objects take a single
+    regex pass instead.
     """
-    general = F.array_sort(F.split(_brackets(trimmed), "")) == F.array_sort(F.split(_brackets(parsed_json), ""))
-    return trimmed.endswith(closer) & F.when(trimmed.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(general)
-
-
-def _brackets(text: Column) -> Column:
-    """The text's brackets outside strings, ``[``/``]`` written as ``{``/``}``.
-
-    Two texts hold as many opening and closing brackets exactly when these
-    strings, sorted, are equal.
-    """
-    return F.translate(F.regexp_replace(_skeleton(text), r"[^\[\]{}]", ""), "[]", "{}")
+    last = F.xxhash64(trimmed).cast("string")
+    wrapped = F.concat(F.lit('{"value":'), trimmed, F.lit(',"'), last, F.lit('":0}'))
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("value"), last)
+    return F.when(trimmed.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
 
 
 def trimmed(text) -> Column:
@@ -127,8 +92,7 @@ def trimmed(text) -> Column:
 
 def is_parsed_object(trimmed_text, members) -> Column:
     """True when ``members`` (``member_map`` of ``trimmed_text``) is the whole text."""
-    t, m = _col(trimmed_text), _col(members)
-    return F.coalesce(m.isNotNull() & _single_value(t, F.to_json(m), "}"), F.lit(False))
+    return _col(members).isNotNull() & _single_value(_col(trimmed_text))
 
 
 def is_single_object(trimmed_text, keys, valid) -> Column:
@@ -136,11 +100,10 @@ def is_single_object(trimmed_text, keys, valid) -> Column:
 
     ``keys`` is ``json_object_keys`` of the text (NULL unless it starts with an
     object) and ``valid`` tells whether a strict parse of it succeeded. Only
-    texts with nested brackets are parsed again, to rule out trailing text.
+    texts with nested brackets are read again, to rule out trailing text.
     """
     t = _col(trimmed_text)
-    return F.coalesce(_col(keys).isNotNull() & _col(valid)
-                      & _single_value(t, F.to_json(member_map(t)), "}"), F.lit(False))
+    return F.coalesce(_col(keys).isNotNull() & _col(valid) & _single_value(t), F.lit(False))
 
 
 def object_keys(trimmed_text) -> Column:
@@ -161,14 +124,9 @@ def is_json_object(text) -> Column:
 
 def is_other_json(text) -> Column:
     """True when the text is one JSON value that is not an object."""
-    return _is_other_json(text)
-
-
-def _is_other_json(text) -> Column:
     t = _trimmed(text)
-    v = F.try_parse_json(t)
-    array_ok = t.startswith("[") & v.isNotNull() & _single_value(t, F.to_json(v), "]")
-    return F.coalesce(t.rlike("^" + JSON_SCALAR + "$") | array_ok, F.lit(False))
+    member = F.concat(F.lit('{"value":'), t, F.lit("}"))
+    return F.coalesce((F.length(t) > 0) & ~t.startswith("{") & strictly_valid(member) & _single_value(t), F.lit(False))
 
 
 def payload_shape(payload) -> Column:
@@ -178,7 +136,7 @@ def payload_shape(payload) -> Column:
     return (F.when(p.isNull(), F.lit(None).cast("string"))
             .when(text.isNull(), F.lit(NOT_UTF8))
             .when(is_json_object(text), F.lit(OBJECT))
-            .when(_is_other_json(text), F.lit(OTHER_JSON))
+            .when(is_other_json(text), F.lit(OTHER_JSON))
             .otherwise(F.lit(NOT_JSON)))
 
 
@@ -210,15 +168,16 @@ def _spliced_envelope(trimmed_text, keys, topic) -> Column:
     For an object without repeated names the payload text is kept as it is,
     with ``"topic": <path>`` inserted after the opening brace unless the object
     already has a ``topic`` member. Objects with repeated names are rebuilt from
-    their parsed members, keeping the last value of each name.
+    their parsed members, keeping the last value of each name; where a nested
+    object repeats names too, Spark cannot hold the members and the text is spliced.
     """
     t, k = _col(trimmed_text), _col(keys)
     path = F.to_json(F.struct(_col(topic).alias("topic")), {"ignoreNullFields": "false"})
     spliced = F.when(F.size(k) == 0, path).otherwise(
         F.concat(F.regexp_replace(path, r"\}$", ","), t.substr(F.lit(2), F.length(t))))
-    return (F.when(F.size(k) != F.size(F.array_distinct(k)), envelope_from_members(member_map(t), topic))
-            .when(F.array_contains(k, "topic"), t)
-            .otherwise(spliced))
+    as_written = F.when(F.array_contains(k, "topic"), t).otherwise(spliced)
+    repeated = F.size(k) != F.size(F.array_distinct(k))
+    return F.when(repeated, F.coalesce(envelope_from_members(member_map(t), topic), as_written)).otherwise(as_written)
 
 
 def envelope(payload, topic) -> Column:

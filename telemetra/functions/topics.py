@@ -97,7 +97,7 @@ def filter_regex(mqtt_filter: str) -> str | None:
     else:
         body = "/".join(out)
     guard = "(?!\\$)" if parts[0] in ("+", "#") else ""
-    return "(?s)^" + guard + body + "$"
+    return "(?s)^" + guard + body + "(?!.)"  # ``$`` would also match before a final line break
 
 
 def matches_any(topic, filters: list[str]) -> Column:

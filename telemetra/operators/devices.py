@@ -51,7 +51,7 @@ def latest_status(landed: DataFrame) -> DataFrame:
 
 def status_transitions(landed: DataFrame, chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
     """Each device's status changes in arrival order; the first message counts."""
-    rows = status_rows(landed.dropDuplicates(["landing_seq"]))
+    rows = status_rows(landed).dropDuplicates(["landing_seq"])  # only status rows are shuffled
     rows = rows.select("*", F.unix_micros("arrived_at").alias("_us"))
     linked = with_previous(rows, ["device"], ["_us", "landing_seq"], ["status"], chunk_micros)
     changed = F.col("prev").isNull() | ~F.col("status").eqNullSafe(F.col("prev.status"))

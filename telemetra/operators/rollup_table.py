@@ -8,6 +8,8 @@ table contents (or staged rows plus a set-based statement) and committed at once
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ DB_COLUMNS = ["topic", "window_start", "window_end", "g_data1", "g_data2",
               "acc_data1", "acc_data2", "data1xdata2"]
 MATCH_KEY = ["topic", "window_start", "window_end"]
 
+BOUND_FORMAT = "%Y-%m-%d %H:%M:%S"
+
 
 def to_database_rows(rollup: DataFrame) -> DataFrame:
     """Rollup rows with window bounds as UTC text to the second."""
@@ -70,8 +74,11 @@ def backfill_range(existing: DataFrame, fresh: DataFrame, start: str, end: str)
     """The table with the windows starting in ``[start, end)`` (UTC text) recomputed.
 
     Rows outside the range, or whose bound text does not parse, stay unchanged,
-    repeats included; the range's rows are replaced by the fresh rollup's.
+    repeats included; the range's rows are replaced by the fresh rollup's. Bounds
+    not written ``yyyy-MM-dd HH:mm:ss``, or in the wrong order, raise a ValueError.
     """
+    if datetime.strptime(start, BOUND_FORMAT) > datetime.strptime(end, BOUND_FORMAT):
+        raise ValueError(f"the range starts at {start}, after its end {end}")
     lo, hi = parse_utc_text(F.lit(start)), parse_utc_text(F.lit(end))
     ws = parse_utc_text("window_start")
     outside = existing.select(*DB_COLUMNS).where(ws.isNull() | (ws < lo) | (ws >= hi))

@@ -28,14 +28,17 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 
 def merge_statement(target: str, staging: str, key: list[str], columns: list[str]) -> str:
-    """A standard SQL ``MERGE`` replacing target rows by staged rows on ``key`` (NULL-safe)."""
+    """A standard SQL ``MERGE`` replacing target rows by staged rows on ``key`` (NULL-safe).
+
+    It ends with a semicolon, which some databases require after a ``MERGE``.
+    """
     on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in key)
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in key)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals});")
 
 
 def stage_and_merge(spark: SparkSession, df: DataFrame, url: str, target: str, staging: str,

@@ -120,22 +120,15 @@ def make_closer(width_micros: int = WINDOW_MICROS, idle_timeout_ms: int = 5_000)
         if state.exists:
             open_us, *saved = state.get
             acc = [_opt(a) for a in saved]
-        emitted = []
+        # one batch's rows of a device may come in several parts, in any order
+        folded = {} if open_us is None else {open_us: acc}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.assign(_w=(pdf["_us"] // width_micros) * width_micros).sort_values("_us")
-            for window_us, part in pdf.groupby("_w", sort=True):
-                window_us = int(window_us)
-                if open_us is None or window_us == open_us:
-                    open_us = window_us
-                    acc = _fold(acc, part)
-                elif window_us > open_us:
-                    emitted.append(_row(topic, open_us, acc, width_micros))
-                    open_us, acc = window_us, _fold([None] * 5, part)
-                else:
-                    # A row for a window already emitted: published as its own correction row.
-                    emitted.append(_row(topic, window_us, _fold([None] * 5, part), width_micros))
+            for window_us, part in pdf.groupby((pdf["_us"] // width_micros) * width_micros):
+                folded[int(window_us)] = _fold(folded.get(int(window_us), [None] * 5), part)
+        if folded:
+            open_us = max(folded)
+            acc = folded.pop(open_us)
+        emitted = [_row(topic, window_us, own, width_micros) for window_us, own in sorted(folded.items())]
         if open_us is not None:
             state.update((open_us, *acc))
             state.setTimeoutDuration(idle_timeout_ms)

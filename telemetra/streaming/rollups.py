@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetra.operators import windows
 from telemetra.operators.telemetry import typed_telemetry
 
-DEFAULT_DELAY = "10 seconds"  # how late a record may be and still count
+DEFAULT_DELAY = "5 minutes"  # how late a record may be and still count; landing takes up to this long
 
 
 def event_time_rollup(records: DataFrame, delay: str = DEFAULT_DELAY,

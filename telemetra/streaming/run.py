@@ -15,7 +15,7 @@ Settings (environment variables):
 * ``TELEMETRA_CHECKPOINT`` - checkpoint folder (shared storage on a cluster)
 * ``TELEMETRA_JDBC_URL``, ``TELEMETRA_JDBC_TABLE``, ``TELEMETRA_JDBC_USER``,
   ``TELEMETRA_JDBC_PASSWORD`` - database sink
-* ``TELEMETRA_WATERMARK`` - how late a record may arrive (default ``10 seconds``)
+* ``TELEMETRA_WATERMARK`` - how late a record may arrive (default ``5 minutes``)
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Settings:
     jdbc_table: str | None = None
     jdbc_user: str | None = None
     jdbc_password: str | None = None
-    watermark: str = "10 seconds"
+    watermark: str = "5 minutes"
 
     @classmethod
     def from_environment(cls, env: dict[str, str] | None = None) -> Settings:
@@ -64,7 +64,7 @@ class Settings:
             jdbc_table=get("JDBC_TABLE"),
             jdbc_user=get("JDBC_USER"),
             jdbc_password=get("JDBC_PASSWORD"),
-            watermark=get("WATERMARK") or "10 seconds",
+            watermark=get("WATERMARK") or "5 minutes",
         )
 
 
@@ -90,10 +90,14 @@ def start(job: str, spark: SparkSession, s: Settings):
     ckpt = _require(s.checkpoint, "CHECKPOINT")
     if job == "bridge":
         landed = stream_landed(spark, _require(s.landed_path, "LANDED_PATH"))
+        output, every_second = _require(s.output, "OUTPUT"), {"processingTime": "1 second"}
+        rejects = bridge.start_rejects(landed, os.path.join(output, "quarantine"), os.path.join(ckpt, "quarantine"),
+                                       every_second)
+        records = os.path.join(ckpt, "records")
         if s.kafka_servers:
-            return bridge.start_to_kafka(landed, s.sub_topics, s.kafka_servers, ckpt, {"processingTime": "1 second"})
-        return bridge.start_to_folders(landed, s.sub_topics, _require(s.output, "OUTPUT"), ckpt,
-                                       {"processingTime": "1 second"})
+            return bridge.start_to_kafka(landed, s.sub_topics, s.kafka_servers, records, every_second), rejects
+        return bridge.start_to_folders(landed, s.sub_topics, os.path.join(output, "records"), records,
+                                       every_second), rejects
     records = _records(spark, s)
     if job == "inspect":
         return jobs.start_inspection(records, ckpt)

@@ -219,7 +219,7 @@ def test_processing_time_rollup_keeps_every_reading(spark, small):
 def test_watermarked_job_emits_only_closed_windows_exactly(spark, small):
     from telemetra.plans import streams
 
-    emitted = rows_of(streams.watermarked_tumbling_rollup(spark, small))
+    emitted = rows_of(streams.watermarked_tumbling_rollup(spark, small, delay="10 seconds"))
     batch = rows_of(rollups.tumbling_rollup(spark, small))
     # Every window the stream emitted is the batch result for it; windows still
     # open when the input ended are the only ones missing.
