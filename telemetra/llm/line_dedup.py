@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +110,26 @@ def align(batch: pa.RecordBatch, block_words: int) -> list[pa.Array]:
     return [pa.array(cuts, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "stop", "words")])))]
 
 
+def compressed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if text is None else pack(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def remaining(batch: pa.RecordBatch) -> pa.Array:
+    """Each compressed text of a batch without the bytes that its cuts name."""
+    unpack, texts = zstandard.ZstdDecompressor().decompress, []
+    for packed, cuts in zip(batch.column("_packed").to_pylist(), batch.column("cuts").to_pylist()):
+        text = None if packed is None else unpack(packed)
+        if cuts:
+            parts, at = [], 0
+            for cut in cuts:
+                parts.append(text[at : max(at, cut["start"])])
+                at = max(at, cut["stop"])
+            text = b"".join([*parts, text[at:]])
+        texts.append(text)
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
                              block_words: int = BLOCK_WORDS) -> DataFrame:
     """``documents`` without the passages that a document with a smaller ``key`` has, plus ``cuts``.
@@ -135,14 +156,12 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     cuts = add_columns(pairs, "cuts array<struct<start:int,stop:int,words:int>>", lambda batch: align(batch, block_words))
     cuts = (cuts.where("size(cuts) > 0").groupBy("_row")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cuts")))).alias("cuts")))
-    left = F.expr(f"""aggregate(cuts, struct(0 as at, '' as text), (done, cut) -> struct(
-            greatest(done.at, least(cut.stop, octet_length(`{text}`))) as at,
-            concat(done.text, cast(substring(cast(`{text}` as binary), done.at + 1, greatest(cut.start - done.at, 0))
-                                   as string)) as text),
-        done -> concat(done.text, cast(substring(cast(`{text}` as binary), done.at + 1) as string)))""")
-    return (documents.join(cuts, "_row", "left").drop("_row")
-            .withColumn(text, F.when(F.col("cuts").isNull(), F.col(text)).otherwise(left))
-            .withColumn("cuts", F.coalesce("cuts", F.expr("cast(array() as array<struct<start:int,stop:int,words:int>>)"))))
+    # every text travels once to meet its cuts, compressed
+    packed = add_columns(documents, "_packed binary", lambda batch: [compressed(batch.column(text))]).drop(text)
+    none = F.expr("cast(array() as array<struct<start:int,stop:int,words:int>>)")
+    joined = packed.join(cuts, "_row", "left").withColumn("cuts", F.coalesce("cuts", none))
+    return add_columns(joined, f"`{text}` string", lambda batch: [remaining(batch)]).select(
+        *[c for c in documents.columns if c != "_row"], "cuts")
 
 
 def documents_without_repeats(spark, tables_dir: str) -> DataFrame:
