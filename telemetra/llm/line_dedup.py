@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.batches import add_columns
@@ -143,11 +143,14 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     wrapped = add_columns(documents.select(F.col(key).alias("_key"), "_row", text),
                           "lines array<long>, words array<int>, starts array<int>",
                           lambda batch: wrapped_lines(batch.column(text))).drop(text)
-    places = wrapped.select("_key", "_row", F.explode(F.array_distinct("lines")).alias("line"))
+    places = wrapped.select("_key", "_row", F.inline(F.arrays_zip("lines", "words"))).withColumnRenamed("lines", "line")
     owners = (places.groupBy("line").agg(F.min(F.struct("_key", "_row"))["_row"].alias("_owner"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    links = materialize(places.select("_row", "line").join(owners, "line").where("_row != _owner")
-                        .select("_row", "_owner").distinct())
+    shared = (places.select("_row", "line", "words").join(owners, "line").where("_row != _owner")
+              .groupBy("_row", "_owner").agg(F.sum("words").alias("_shared")))
+    # a document whose lines in common are fewer words than a block, whoever has them, can lose none
+    links = materialize(shared.withColumn("_all", F.sum("_shared").over(Window.partitionBy("_row")))
+                        .where(F.col("_all") >= block_words).select("_row", "_owner"))
     # only documents with a line in common are aligned
     linked = links.select(F.explode(F.array("_row", "_owner")).alias("_row")).distinct()
     lines = materialize(wrapped.drop("_key").join(linked, "_row"))
