@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 import telemetra
 
+#: Rows whose new columns are computed and handed back at once, so that a task holds few results.
+SLICE_ROWS = 1000
+
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
@@ -41,6 +44,8 @@ def add_columns(table: DataFrame, added: str, compute: Callable[[pa.RecordBatch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=names)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
 
     return kept.mapInArrow(run, StructType([*kept.schema, *new]))
