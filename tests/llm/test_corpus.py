@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, quality, secrets
 from telemetra.llm import sharding, token_files
+from telemetra.llm.batches import SLICE_ROWS
 from telemetra.llm.tokens import encoder, read_vocabulary
 from telemetra.sources.files import table_path
 
@@ -193,6 +194,15 @@ def test_secrets_are_confirmed_by_structure():
     assert [kind for kind, _, _ in found] == ["assign", "access", "hex"]
 
 
+def test_rows_keep_their_own_secrets_across_slices(table):
+    # keys made up for the test; more rows in one partition than are handed back at once
+    rows = [(i, "x " * (i % 7) + "AKIA" + "A" * (14 + i % 5)) for i in range(2 * SLICE_ROWS + 1)]
+    got = secrets.scan_secrets(table(rows).coalesce(1)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.secrets] for r in got} == {
+        i: [("access", 2 * (i % 7), len(text))] for i, text in rows}
+    assert len(got) == len(rows)
+
+
 def test_token_files_are_stitched_across_blocks(spark, tmp_path):
     counts = {"a": [3, 0, 50, 7], "b": [100], "c": []}
     for name, sizes in counts.items():
