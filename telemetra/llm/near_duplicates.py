@@ -8,9 +8,9 @@ probability equal to their (weighted) Jaccard similarity.
 
 Bands of coordinates put similar documents into common buckets. Copies go in once. In
 every bucket the document that shares buckets with most others is compared with the
-rest, on all shingles; documents that it doesn't match get a further one to be
-compared with, until a round finds nothing new. So a group of any size takes few
-comparisons for each document.
+rest, on all shingles. Where a bucket then still holds several classes, more of its
+documents are compared with those of other classes, until all that could be linked is.
+So a group of copies of any size takes few comparisons for each document.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from telemetra.llm.batches import add_columns
 from telemetra.llm.words import hashed_words, mix, powers, text_blocks
 from telemetra.operators.rows import materialize
+from telemetra.session import new_work_dir
 from telemetra.sources.files import table_path
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two documents of similarity 0.8 share a bucket with a probability of 0.999.
 BANDS, BAND_COORDINATES = 24, 6
+#: Each round compares so many times as many documents of a bucket with the rest as the round before.
+HUBS_GROWTH = 64
 SHINGLE_BASE = 0xC2B2AE3D27D4EB4F
 STEP, DART_STEP, REGION_STEP = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 #: A region of area 1 holds a Poisson number of darts: 64-bit bounds of the chances of at most 0, 1, .. darts.
@@ -147,27 +150,36 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def similar_pairs(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between similar documents of common buckets.
+def linked_classes(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The class (``root``) of every ``node`` that is similar to another one in a common bucket.
 
     ``buckets`` has bucket, node and shared (how many others the node meets in all of
-    its buckets); ``texts`` has node and text.
+    its buckets); ``texts`` has node and text. In each round some documents of a bucket,
+    the hubs, are compared with those of other classes that were no hubs there before.
+    A bucket is done when the rest of it is one class, so no link can be missing then.
     """
-    links, waiting = None, buckets
+    spark, folder = buckets.sparkSession, new_work_dir(buckets.sparkSession, "near_duplicates")
+    waiting, roots, hubs_each = buckets.withColumn("root", F.col("node")), None, 1
     while True:
-        hubs = waiting.groupBy("bucket").agg(F.max(F.struct("shared", F.xxhash64("node").alias("order"), "node"))["node"]
-                                             .alias("hub"))
-        pairs = buckets.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct()
+        share = F.pmod(F.xxhash64("node"), F.lit(hubs_each))
+        hubs = (waiting.groupBy("bucket", share.alias("_share"))
+                .agg(F.max(F.struct("shared", F.xxhash64("node").alias("order"), "node", "root")).alias("_hub"))
+                .select("bucket", F.col("_hub.node").alias("hub"), F.col("_hub.root").alias("hub_root")))
+        pairs = waiting.join(hubs, "bucket").where("root != hub_root").select("node", "hub").distinct()
         pairs = (pairs.join(texts.withColumnRenamed("text", "one"), "node")
                  .join(texts.select(F.col("node").alias("hub"), F.col("text").alias("other")), "hub"))
-        found = materialize(add_columns(pairs, "similarity double", similarities).where(F.col("similarity") >= similarity)
-                            .select(F.col("node").alias("one"), F.col("hub").alias("other"), "similarity"))
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links
-        matched = found.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-        waiting = materialize(waiting.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_anti")
-                              .join(matched, "node", "left_anti"))
+        found = f"{folder}/{hubs_each}"
+        (add_columns(pairs, "similarity double", similarities).where(F.col("similarity") >= similarity)
+         .select(F.col("node").alias("one"), F.col("hub").alias("other")).write.parquet(found))
+        rest = waiting.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        if roots is None or not spark.read.parquet(found).isEmpty():
+            roots = connected(spark.read.parquet(f"{folder}/*"))  # links of all rounds
+            rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = rest.groupBy("bucket").agg(F.min("root").alias("_least"), F.max("root").alias("_most"))
+        waiting = materialize(rest.join(mixed.where("_least != _most").select("bucket"), "bucket"))
+        if waiting.isEmpty():
+            return roots
+        hubs_each *= HUBS_GROWTH
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -192,7 +204,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     buckets = materialize(met.join(shared, "node").select("bucket", "node", "shared"))
     texts = materialize(documents.join(shared.select(F.col("node").alias("_row")), "_row")
                         .select(F.col("_row").alias("node"), F.col(text).alias("text")))
-    roots = connected(similar_pairs(buckets, texts, similarity))
+    roots = linked_classes(buckets, texts, similarity)
     nodes = worded.groupBy("content").agg(F.min("_row").alias("node")).join(roots, "node", "left")
     grouped = marks.join(nodes, "content", "left").select("_key", "_row", F.coalesce("root", "node", "_row").alias("root"))
     grouped = materialize(grouped)

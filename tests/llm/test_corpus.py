@@ -112,6 +112,18 @@ def test_near_copies_share_a_class(table, prose):
     assert sum(r.first for r in got.values()) == 1 + 20 + 2
 
 
+def test_long_chains_of_near_copies_are_one_class(table, prose):
+    rows = []
+    for chain in range(3):
+        text = prose(60 + chain, 300).split(" ")
+        for i in range(40):  # similar to its neighbours in the chain alone
+            rows.append((100 * chain + i, " ".join(text)))
+            for k in range(4):
+                text[(i * 4 + k) * 37 % 300] = f"new{i}x{k}"
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(rows)).collect()}
+    assert got == {i: i // 100 * 100 for i, _ in rows}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(3)
     elements = chance.integers(0, 2**63, 400).astype(np.uint64)
