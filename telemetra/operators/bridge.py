@@ -101,6 +101,18 @@ def bridge_records(landed: DataFrame, filters: list[str] | None) -> DataFrame:
                         ["landing_seq", route.alias("kafka_topic"), route.alias("key"), "value"])
 
 
+def records_from_landing(landed: DataFrame, route_prefix: str) -> DataFrame:
+    """Landed messages of some routes in the shape of the Kafka records that the bridge makes of them.
+
+    The landing sequence stands in for the offset and the arrival for the record time.
+    """
+    guarded = depth_guard(landed).where(TP.route_topic("topic").startswith(route_prefix))
+    with_env = P.with_envelope(guarded.select("landing_seq", "topic", "payload", "arrived_at"), "payload", "topic", "value")
+    return select_where(with_env, F.col("value").isNotNull(), [
+        TP.route_topic("topic").alias("topic"), F.lit(0).alias("partition"), F.col("landing_seq").alias("offset"),
+        F.col("value").cast("binary").alias("value"), F.col("arrived_at").alias("timestamp")])
+
+
 def forwarded(landed: DataFrame, filters: list[str] | None) -> DataFrame:
     """Landed rows the bridge forwards (all columns kept), for volume reports."""
     src = landed if filters is None else subscribed(landed, filters)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from telemetra.functions import payloads as P
 from telemetra.functions import topics as TP
 from telemetra.functions.timefmt import utc_hour
-from telemetra.operators.sequences import TEN_MINUTES_MICROS, assign_sessions, with_previous
+from telemetra.operators.rows import select_where
+from telemetra.operators.sequences import (TEN_MINUTES_MICROS, assign_sessions, with_previous,
+                                           with_running_max_before)
 
 DEVICE_KINDS = ["data", "status", "alarm"]  # first levels that belong to a device
 
@@ -59,6 +61,35 @@ def status_transitions(landed: DataFrame, chunk_micros: int = TEN_MINUTES_MICROS
                                         F.col("prev.status").alias("prev_status"), "status")
 
 
+def alarm_context(landed: DataFrame, chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
+    """Every alarm message with its device's last reading at or before it.
+
+    Readings are ``data`` messages whose ``data1`` and ``data2`` convert to INT. The last
+    one is a running maximum over the device's readings by time, so no join is needed.
+    """
+    kind = TP.first_level("topic")
+    messages = (landed.where(F.col("topic").contains("/") & kind.isin("alarm", "data"))
+                .select("landing_seq", "topic", "payload", "arrived_at", (kind == "alarm").alias("_alarm")))
+    parsed = P.with_envelope(messages, "payload", "topic", "_object").withColumn(
+        "_members", F.from_json("_object", "data1 variant, data2 variant"))
+    values = parsed.withColumns({c: P.coerce_int(F.col(f"_members.{c}")) for c in ("data1", "data2")})
+    usable = F.col("_object").isNotNull()
+    for c in ("data1", "data2"):
+        usable = usable & P.int_member_ok(F.col(f"_members.{c}"), F.col(c))
+    rows = select_where(values, F.col("_alarm") | usable, [
+        "landing_seq", F.expr("substring(topic, instr(topic, '/') + 1)").alias("device"), "arrived_at", "_alarm",
+        F.when(F.col("_alarm"), P.utf8_text("payload")).alias("alarm"),
+        F.when(~F.col("_alarm"), F.struct("arrived_at", "landing_seq", "data1", "data2")).alias("_reading"),
+        # an alarm comes after the readings of its own instant
+        (2 * F.unix_micros("arrived_at") + F.col("_alarm").cast("long")).alias("_order")])
+    linked = with_running_max_before(rows.dropDuplicates(["landing_seq"]), ["device"], "_order", "_reading",
+                                     2 * chunk_micros, "_last")
+    return linked.where("_alarm").select(
+        "landing_seq", "device", F.col("arrived_at").alias("alarm_at"), "alarm",
+        F.col("_last.arrived_at").alias("reading_at"), F.col("_last.data1").alias("data1"),
+        F.col("_last.data2").alias("data2"))
+
+
 def silence_gaps(landed: DataFrame, min_gap_seconds: int = 60,
                  chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
     """Periods longer than ``min_gap_seconds`` in which a device sent nothing."""

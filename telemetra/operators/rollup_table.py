@@ -40,6 +40,23 @@ def replay_audit(table: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def compare_with_fresh(table: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Device windows whose stored rows disagree with the fresh rollup, with a ``status``.
+
+    ``missing`` windows are not stored, ``extra`` ones only stored, and in those that
+    ``differs`` some stored row has other values. NULL equals NULL. Both sides meet in one
+    aggregate, so repeated rows and hot devices shrink before the shuffle.
+    """
+    measures = F.struct(*[c for c in DB_COLUMNS if c not in MATCH_KEY])
+    side = lambda rows, stored: rows.select(*MATCH_KEY, measures.alias("_row"), F.lit(stored).alias("_stored"))
+    grouped = side(table, True).unionByName(side(fresh, False)).groupBy(*MATCH_KEY).agg(
+        F.max("_stored").alias("_any_stored"), F.min("_stored").alias("_all_stored"),
+        F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+    status = (F.when(~F.col("_any_stored"), "missing").when(F.col("_all_stored"), "extra")
+              .when(~F.col("_least").eqNullSafe(F.col("_most")), "differs"))
+    return grouped.select(*MATCH_KEY, status.alias("status")).where("status is not null")
+
+
 def reformat_bounds(table: DataFrame) -> DataFrame:
     """Distinct bound pairs parsed as UTC instants and rendered to the second."""
     pairs = table.select("window_start", "window_end").distinct()

@@ -19,6 +19,11 @@ def device_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.last_reading(telemetry_with_ids(spark, tables_dir))
 
 
+def alarm_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alarm message with the same device's last reading before it."""
+    return D.alarm_context(spread(_landed(spark, tables_dir)))
+
+
 def device_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over 60 s in which a device sent nothing."""
     return D.silence_gaps(_landed(spark, tables_dir))

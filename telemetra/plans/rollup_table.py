@@ -28,6 +28,11 @@ def db_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RT.replay_audit(_table(spark, tables_dir))
 
 
+def rollup_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device windows that are missing in the table, only stored there, or stored with other values."""
+    return RT.compare_with_fresh(_table(spark, tables_dir), _fresh(spark, tables_dir))
+
+
 def format_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bound texts re-rendered as UTC text to the second."""
     return RT.reformat_bounds(_table(spark, tables_dir))

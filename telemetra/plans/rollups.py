@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import windows
+from telemetra.operators.bridge import records_from_landing
 from telemetra.operators.telemetry import typed_telemetry
 from telemetra.sources.files import read_table, spread
+from telemetra.sources.kafka import DEVICE_ROUTE_PREFIX
 
 
 def telemetry(spark: SparkSession, tables_dir: str, keep_ids: bool = False) -> DataFrame:
@@ -19,6 +21,15 @@ def tumbling_rollup(spark: SparkSession, tables_dir: str, size: str = windows.TU
     return windows.tumbling_rollup(telemetry(spark, tables_dir), size=size)
 
 
+def rollup_rebuild_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5-second rollup straight from landed messages, for times whose Kafka records have expired."""
+    landed = spread(read_table(spark, tables_dir, "mqtt_messages"))
+    typed = typed_telemetry(records_from_landing(landed, DEVICE_ROUTE_PREFIX), keep_ids=True)
+    # landing retries go once only the readings are left to shuffle
+    readings = typed.select("offset", "topic", "ts", "data1", "data2").dropDuplicates(["offset"])
+    return windows.tumbling_rollup(readings)
+
+
 def session_rollup(spark: SparkSession, tables_dir: str, gap_seconds: float = 1.0) -> DataFrame:
     """The same five measures per device burst; a burst ends after more than 1 s of silence."""
     return windows.session_rollup(telemetry(spark, tables_dir), gap_seconds=gap_seconds)

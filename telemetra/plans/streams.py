@@ -21,6 +21,7 @@ from telemetra.sinks.console import start_callback, start_console
 from telemetra.sources.files import read_table
 from telemetra.streaming import idle as IDL
 from telemetra.streaming import rollups as SR
+from telemetra.streaming import state as ST
 from telemetra.streaming.sources import table_stream
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,16 @@ def callback_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def device_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's latest reading, kept in a state table that every batch of a stream updates."""
+    table = new_work_dir(spark, "device_state")
+    latest = ST.latest_reading_updates(table_stream(spark, tables_dir, "broker_records"))
+    query = start_callback(latest, ST.upsert_into_folder(spark, table, ["topic"]), new_work_dir(spark, "device_state_ckpt"),
+                           output_mode="update", trigger={"availableNow": True})
+    query.awaitTermination()
+    return ST.read_state(spark, table)
+
+
 def processing_time_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed telemetry stamped with the time it is processed."""
     typed = typed_telemetry(read_table(spark, tables_dir, "broker_records"))
