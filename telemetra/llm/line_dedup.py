@@ -1,113 +1,104 @@
-"""Removing passages that an earlier document already has, by aligning documents pairwise.
-
-Texts are wrapped into short lines at places that depend on the words alone, so a
-passage gives the same lines wherever it stands, also inside a paragraph. Each line's
-hash leads to the first document that has the line, and a document is aligned with
-every such document by patience diff: lines that occur once in both are matched in
-order, and matches grow while the next lines agree. Long enough common blocks are
-deleted from the later document. The first document to have a line never loses it.
+"""Removing passages that an earlier document already has, by comparing documents pairwise.
+
+Of all windows of so many neighbouring words, those with the least hash among their
+neighbours are a text's anchors. They depend on the words around them alone, so a
+passage has the same anchors wherever it stands. Each anchor leads to the first
+document that has it, and a document is compared, window by window, with every such
+document: whatever both have, in any order and however often, is deleted from the
+later one, to the word. The first document to have a passage never loses it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.batches import add_columns
-from telemetra.llm.words import hashed_words, mix, powers, text_blocks
+from telemetra.llm.words import BLOCK_BYTES, hashed_words, mix, powers, text_blocks
 from telemetra.operators.rows import materialize
 from telemetra.sources.files import table_path
 
-#: A line begins at a word whose hash is the least among so many words before and after it.
-REACH = 4
-#: Common blocks of fewer words stay.
+#: Common passages of fewer words stay.
 BLOCK_WORDS = 25
-LINE_BASE = 0xD6E8FEB86659FD93
+#: Of so many neighbouring windows at least one is an anchor, so passages with as many windows are always found.
+NEIGHBOURS = 13
+WINDOW_BASE = 0xD6E8FEB86659FD93
+SPANS = [(name, pa.int32()) for name in ("first", "last", "start", "stop")]
+CUTS = [(name, pa.int32()) for name in ("start", "stop", "words")]
+
 
+def window_hashes(words: np.ndarray, before: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every ``size`` neighbouring words, the text each begins in, and how many words follow it there."""
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(WINDOW_BASE, len(words)), out=total[1:])
+    sums = total[size:] - total[:-size]
+    text = np.repeat(np.arange(len(before) - 1), np.diff(before))[: len(sums)]
+    hashes = mix(sums * powers(pow(WINDOW_BASE, -1, 1 << 64), len(words))[: len(sums)])
+    return hashes, text, before[text + 1] - np.arange(len(sums)) - size
 
-def line_starts(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The words at which lines begin; a text's first word begins one."""
-    text = np.repeat(np.arange(len(before) - 1), np.diff(before))
-    keys = np.full(len(hashes) + REACH * (len(before) + 1), np.iinfo(np.uint64).max)
-    place = np.arange(len(hashes)) + REACH * (text + 1)
-    keys[place] = hashes
-    least = np.ones(len(hashes), bool)
-    for step in range(1, REACH + 1):
-        least &= (hashes < keys[place - step]) & (hashes < keys[place + step])
-    least[before[:-1][np.diff(before) > 0]] = True
-    return np.flatnonzero(least)
 
+def anchors(texts: pa.Array, block_words: int) -> pa.Array:
+    """For each text the least hash of every ``NEIGHBOURS`` windows in a row, each once where it stays the least.
 
-def wrapped_lines(texts: pa.Array) -> list[pa.Array]:
-    """For each text its lines' hashes, numbers of words and first bytes."""
-    hashes, words, first, counts = [], [], [], []
+    A text with fewer windows has all of them as anchors.
+    """
+    chosen, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for _, data, bounds in text_blocks(texts):
-        word, at, before = hashed_words(data, bounds)
-        start = line_starts(word, before)
-        stop = np.append(start[1:], len(word))
-        total = np.zeros(len(word) + 1, np.uint64)
-        np.cumsum(word * powers(LINE_BASE, len(word)), out=total[1:])
-        back = powers(pow(LINE_BASE, -1, 1 << 64), len(word))
-        hashes.append(mix((total[stop] - total[start]) * back[start]).view(np.int64))
-        words.append((stop - start).astype(np.int32))
-        text = np.searchsorted(before, start, "right") - 1
-        first.append((at[start] - bounds[text]).astype(np.int32))
-        counts.append(np.bincount(text, minlength=len(bounds) - 1))
-    ends = pa.array(np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else [0], pa.int32())
-    return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part) if part else [], kind))
-            for part, kind in ((hashes, pa.int64()), (words, pa.int32()), (first, pa.int32()))]
-
-
-def common_blocks(later: np.ndarray, earlier: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Patience diff: the blocks of ``later``'s lines that stand in ``earlier`` too, in the same order."""
-    if np.array_equal(later, earlier):
-        yield 0, len(later)
-        return
-    once = [dict(zip(*(x.tolist() for x in (value[count == 1], at[count == 1]))))
-            for value, at, count in (np.unique(x, return_index=True, return_counts=True) for x in (later, earlier))]
-    matched = sorted((i, once[1][line]) for line, i in once[0].items() if line in once[1])
-    # the longest run of matches that rises in both documents
-    tops, links, back = [], [], []
-    for n, (_, j) in enumerate(matched):
-        pile = bisect_left(tops, j)
-        back.append(links[pile - 1] if pile else -1)
-        tops[pile : pile + 1], links[pile : pile + 1] = [j], [n]
-    chain, n = [], links[-1] if links else -1
-    while n >= 0:
-        chain.append(matched[n])
-        n = back[n]
-    done, reached = 0, 0  # the end of the last block in either document
-    for i, j in reversed(chain):
-        if i < done or j < reached:
-            continue
-        start, stop = 0, 1
-        while i - start > done and j - start > reached and later[i - start - 1] == earlier[j - start - 1]:
-            start += 1
-        while i + stop < len(later) and j + stop < len(earlier) and later[i + stop] == earlier[j + stop]:
-            stop += 1
-        yield i - start, i + stop
-        done, reached = i + stop, j + stop
-
-
-def align(batch: pa.RecordBatch, block_words: int) -> list[pa.Array]:
-    """For each pair of documents the bytes to delete from the later one."""
-    column = lambda name: [x.values.to_numpy(zero_copy_only=False) for x in batch.column(name)]
-    cuts = []
-    for later, words, first, earlier in zip(*map(column, ("lines", "words", "starts", "earlier"))):
-        total, own = np.concatenate([[0], np.cumsum(words)]), []
-        for start, stop in common_blocks(later, earlier):
-            if total[stop] - total[start] >= block_words:
-                own.append({"start": int(first[start]) if start else 0,
-                            "stop": int(first[stop]) if stop < len(first) else np.iinfo(np.int32).max,
-                            "words": int(total[stop] - total[start])})
-        cuts.append(own)
-    return [pa.array(cuts, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "stop", "words")])))]
+        words, _, before = hashed_words(data, bounds)
+        hashes, text, after = window_hashes(words, before, block_words)
+        least, width = hashes, 1
+        while width < NEIGHBOURS:
+            step = min(width, NEIGHBOURS - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        new = np.zeros(len(hashes), bool)
+        new[: len(least)] = after[: len(least)] >= NEIGHBOURS - 1
+        hashes = np.where(new, np.append(least, hashes[len(least) :]), hashes)
+        new[1:] &= (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        new |= (after >= 0) & (np.diff(before)[text] < block_words + NEIGHBOURS - 1)
+        chosen.append(hashes[new].view(np.int64))
+        counts.append(np.bincount(text[new], minlength=len(bounds) - 1))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(chosen)))
+
+
+def common_spans(texts: list[bytes], block_words: int) -> list[list[dict[str, int]]]:
+    """For texts in pairs, a later and an earlier one, the spans of each later text that stand in the earlier one too.
+
+    A span has its first and last word and byte, both last ones exclusive, and at least ``block_words`` words.
+    """
+    bounds = np.cumsum([0, *map(len, texts)])
+    words, at, before = hashed_words(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    hashes, text, after = window_hashes(words, before, block_words)
+    place = np.flatnonzero(after >= 0)
+    keys = hashes[place] ^ mix(text[place].astype(np.uint64) // np.uint64(2) + np.uint64(1))  # pairs stay apart
+    later = text[place] % 2 == 0
+    common = place[later][np.isin(keys[later], keys[~later])]
+    steps = np.zeros(len(words) + 1, np.int64)
+    steps[common] += 1
+    steps[common + block_words] -= 1
+    edges = np.diff(np.concatenate([[0], np.cumsum(steps) > 0]).astype(np.int8))
+    spans: list[list[dict[str, int]]] = [[] for _ in range(len(texts) // 2)]
+    for first, last in zip(np.flatnonzero(edges > 0).tolist(), np.flatnonzero(edges < 0).tolist()):
+        own = int(text[first])
+        spans[own // 2].append({
+            "first": first - int(before[own]), "last": last - int(before[own]),
+            "start": int(at[first] - bounds[own]) if first > before[own] else 0,
+            "stop": int((at[last] if last < before[own + 1] else bounds[own + 1]) - bounds[own])})
+    return spans
+
+
+def compare(batch: pa.RecordBatch, block_words: int) -> list[pa.Array]:
+    """For each pair of compressed texts the spans to delete from the later one."""
+    unpack, spans, texts, size = zstandard.ZstdDecompressor().decompress, [], [], 0
+    for later, earlier in zip(batch.column("_packed"), batch.column("_earlier")):
+        texts += [unpack(later.as_py()), unpack(earlier.as_py())]
+        size += len(texts[-2]) + len(texts[-1])
+        if size >= BLOCK_BYTES:
+            spans += common_spans(texts, block_words)
+            texts, size = [], 0
+    return [pa.array(spans + common_spans(texts, block_words), pa.list_(pa.struct(SPANS)))]
 
 
 def compressed(texts: pa.Array) -> pa.Array:
@@ -115,19 +106,23 @@ def compressed(texts: pa.Array) -> pa.Array:
     return pa.array([None if text is None else pack(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
 
-def remaining(batch: pa.RecordBatch) -> pa.Array:
-    """Each compressed text of a batch without the bytes that its cuts name."""
-    unpack, texts = zstandard.ZstdDecompressor().decompress, []
-    for packed, cuts in zip(batch.column("_packed").to_pylist(), batch.column("cuts").to_pylist()):
-        text = None if packed is None else unpack(packed)
-        if cuts:
-            parts, at = [], 0
-            for cut in cuts:
-                parts.append(text[at : max(at, cut["start"])])
-                at = max(at, cut["stop"])
-            text = b"".join([*parts, text[at:]])
+def remaining(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Each compressed text of a batch without its spans, and the cuts that were made; spans that meet are one cut."""
+    unpack, texts, cuts = zstandard.ZstdDecompressor().decompress, [], []
+    for packed, spans in zip(batch.column("_packed").to_pylist(), batch.column("_spans").to_pylist()):
+        text, merged = None if packed is None else unpack(packed), []
+        for span in sorted(spans or [], key=lambda span: span["first"]):
+            if merged and span["first"] <= merged[-1]["last"]:
+                merged[-1] = max(merged[-1], span | {"first": merged[-1]["first"], "start": merged[-1]["start"]},
+                                 key=lambda either: either["last"])
+            else:
+                merged.append(span)
+        if merged:
+            edges = [0, *(edge for span in merged for edge in (span["start"], span["stop"])), len(text)]
+            text = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
         texts.append(text)
-    return pa.array(texts, pa.binary()).cast(pa.string())
+        cuts.append([{"start": s["start"], "stop": s["stop"], "words": s["last"] - s["first"]} for s in merged])
+    return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(cuts, pa.list_(pa.struct(CUTS)))]
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -140,30 +135,24 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     time, as files or a checkpoint do. A column named cuts is replaced.
     """
     documents = documents.drop("cuts").withColumn("_row", F.monotonically_increasing_id())
-    wrapped = add_columns(documents.select(F.col(key).alias("_key"), "_row", text),
-                          "lines array<long>, words array<int>, starts array<int>",
-                          lambda batch: wrapped_lines(batch.column(text))).drop(text)
-    places = wrapped.select("_key", "_row", F.inline(F.arrays_zip("lines", "words"))).withColumnRenamed("lines", "line")
-    owners = (places.groupBy("line").agg(F.min(F.struct("_key", "_row"))["_row"].alias("_owner"), F.count("*").alias("n"))
+    places = add_columns(documents.select(F.col(key).alias("_key"), "_row", text), "anchors array<long>",
+                         lambda batch: [anchors(batch.column(text), block_words)])
+    places = places.select("_key", "_row", F.explode("anchors").alias("anchor"))
+    owners = (places.groupBy("anchor").agg(F.min(F.struct("_key", "_row"))["_row"].alias("_owner"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    shared = (places.select("_row", "line", "words").join(owners, "line").where("_row != _owner")
-              .groupBy("_row", "_owner").agg(F.sum("words").alias("_shared")))
-    # a document whose lines in common are fewer words than a block, whoever has them, can lose none
-    links = materialize(shared.withColumn("_all", F.sum("_shared").over(Window.partitionBy("_row")))
-                        .where(F.col("_all") >= block_words).select("_row", "_owner"))
-    # only documents with a line in common are aligned
-    linked = links.select(F.explode(F.array("_row", "_owner")).alias("_row")).distinct()
-    lines = materialize(wrapped.drop("_key").join(linked, "_row"))
-    pairs = (links.join(lines, "_row")
-             .join(lines.select(F.col("_row").alias("_owner"), F.col("lines").alias("earlier")), "_owner").drop("_owner"))
-    cuts = add_columns(pairs, "cuts array<struct<start:int,stop:int,words:int>>", lambda batch: align(batch, block_words))
-    cuts = (cuts.where("size(cuts) > 0").groupBy("_row")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cuts")))).alias("cuts")))
-    # every text travels once to meet its cuts, compressed
+    links = materialize(places.select("_row", "anchor").join(owners, "anchor").where("_row != _owner")
+                        .select("_row", "_owner").distinct())
+    # texts travel compressed, and only those with an anchor in common are compared
     packed = add_columns(documents, "_packed binary", lambda batch: [compressed(batch.column(text))]).drop(text)
-    none = F.expr("cast(array() as array<struct<start:int,stop:int,words:int>>)")
-    joined = packed.join(cuts, "_row", "left").withColumn("cuts", F.coalesce("cuts", none))
-    return add_columns(joined, f"`{text}` string", lambda batch: [remaining(batch)]).select(
+    linked = links.select(F.explode(F.array("_row", "_owner")).alias("_row")).distinct()
+    texts = materialize(packed.select("_row", "_packed").join(linked, "_row"))
+    earlier = texts.select(F.col("_row").alias("_owner"), F.col("_packed").alias("_earlier"))
+    pairs = links.join(texts, "_row").join(earlier, "_owner").drop("_owner")
+    spans = add_columns(pairs, "_spans array<struct<first:int,last:int,start:int,stop:int>>",
+                        lambda batch: compare(batch, block_words)).select("_row", "_spans")
+    spans = spans.groupBy("_row").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
+    return add_columns(packed.join(spans, "_row", "left"),
+                       f"`{text}` string, cuts array<struct<start:int,stop:int,words:int>>", remaining).select(
         *[c for c in documents.columns if c != "_row"], "cuts")
 
 

@@ -146,6 +146,17 @@ def test_repeated_passages_go_from_later_documents(table, prose):
     assert got[9].text == rows[3][1] and got[10].text == "" and got[11].text is None
 
 
+def test_passages_of_fifty_words_go_to_the_word(table):
+    own = lambda seed, n: " ".join(f"w{seed}x{k}" for k in range(n))
+    passages = [own(i, 51) for i in range(60)]
+    rows = [(0, " ".join(f"{p} {own(1000 + i, 9)}" for i, p in enumerate(passages)))]
+    rows += [(1 + i, f"{own(100 + i, 30)} {p} {own(200 + i, 30)}") for i, p in enumerate(passages)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(table(rows)).collect()}
+    assert got[0].text == rows[0][1]
+    for i in range(60):
+        assert got[1 + i].text == f"{own(100 + i, 30)} {own(200 + i, 30)}" and [c.words for c in got[1 + i].cuts] == [51]
+
+
 def test_shards_have_exact_sizes_and_all_rows(table):
     rows = sharding.shuffle_into_shards(table([(i % 50, "t") for i in range(1003)]).repartition(5), 16).collect()
     slots = defaultdict(list)
