@@ -157,6 +157,16 @@ def test_passages_of_fifty_words_go_to_the_word(table):
         assert got[1 + i].text == f"{own(100 + i, 30)} {own(200 + i, 30)}" and [c.words for c in got[1 + i].cuts] == [51]
 
 
+def test_passages_go_when_repeated_or_out_of_order(table):
+    own = lambda seed, n: " ".join(f"w{seed}x{k}" for k in range(n))
+    one, other = own(1, 60), own(2, 60)
+    rows = [(0, f"{one} {own(3, 40)} {one} {own(4, 40)} {other}"), (1, f"{own(5, 40)} {one} {own(6, 40)}"),
+            (2, f"{other} {own(7, 40)} {one}"), (3, f"{other} {own(8, 40)} {other} {own(9, 40)}")]
+    got = {r.doc_id: r.text.split() for r in line_dedup.remove_repeated_passages(table(rows)).collect()}
+    assert got == {0: rows[0][1].split(), 1: f"{own(5, 40)} {own(6, 40)}".split(), 2: own(7, 40).split(),
+                   3: f"{own(8, 40)} {own(9, 40)}".split()}
+
+
 def test_shards_have_exact_sizes_and_all_rows(table):
     rows = sharding.shuffle_into_shards(table([(i % 50, "t") for i in range(1003)]).repartition(5), 16).collect()
     slots = defaultdict(list)
