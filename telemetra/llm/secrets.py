@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +30,11 @@ ASSIGNMENT = re.compile(
 ASSIGNED_LENGTH = 12
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 over one or more lines, in either alphabet.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{32,}\r?\n)*[A-Za-z0-9+/_-]{32,}={0,2}")
+#: A line's end, also as it is written inside strings.
+LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)"
+#: Base64 over one or more lines, in either alphabet; a shorter line after full ones may be its last.
+ENCODED = re.compile(rf"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)n)|(?<=\\n))[A-Za-z0-9+/_-]{{32,}}"
+                     rf"(?:{LINE_END}[A-Za-z0-9+/_-]{{32,}})*(?:={{1,2}}|(?P<last>{LINE_END}[A-Za-z0-9+/_-]{{1,31}}={{0,2}}))?")
 HEX_ENCODED = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -39,7 +43,7 @@ INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 def decoded(text: str) -> bytes:
     """Bytes of base64 in either alphabet, with or without padding; empty when it isn't valid."""
-    text = re.sub(r"[\r\n=]", "", text).replace("-", "+").replace("_", "/")
+    text = re.sub(r"\\+[rn]|[\r\n=]", "", text).replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -84,6 +88,15 @@ def is_private_key(data: bytes) -> bool:
     return tags[:9] == [INTEGER] * 9 or tags[:2] == [INTEGER, OCTETS] and inner[0][1] == b"\x01"
 
 
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64; a short line after one may belong to it or not."""
+    for match in ENCODED.finditer(text):
+        for end in (match.end(), match.start("last")):
+            if end > 0 and is_private_key(decoded(text[match.start() : end])):
+                yield match.start(), end
+                break
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part decodes to a header that names an algorithm and the second to an object."""
     try:
@@ -100,7 +113,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("private_key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(decoded(m[0]))]
+    found += [("private_key", *span) for span in private_keys(text)]
     found += [("private_key", *m.span()) for m in HEX_ENCODED.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]

@@ -227,6 +227,21 @@ def test_secrets_are_confirmed_by_structure():
     assert [kind for kind, _, _ in found] == ["assign", "access", "hex"]
 
 
+def test_wrapped_keys_of_any_size_are_found():
+    # made-up keys: the right structure around bytes that are no key
+    def element(tag, content):
+        size = len(content)
+        return bytes([tag, size] if size < 128 else [tag, 0x82, size >> 8, size & 255]) + content
+
+    for size in [*range(130, 180), 1190, 1191, 1192, 2350]:
+        key = element(0x30, element(2, b"\0") + element(0x30, element(6, b"*\x86H")) + element(4, (bytes(range(1, 251)) * 10)[:size]))
+        lines = re.findall(".{1,64}", base64.b64encode(key).decode())
+        for line_end in ("\n", "\r\n", "\\n", "\\r\\n"):
+            for after in (f"{line_end}-----END PRIVATE KEY-----", f"{line_end}and", '"'):
+                before, body = f"-----BEGIN PRIVATE KEY-----{line_end}", line_end.join(lines)
+                assert secrets.find_secrets(before + body + after) == [("private_key", len(before), len(before + body))]
+
+
 def test_rows_keep_their_own_secrets_across_slices(table):
     # keys made up for the test; more rows in one partition than are handed back at once
     rows = [(i, "x " * (i % 7) + "AKIA" + "A" * (14 + i % 5)) for i in range(2 * SLICE_ROWS + 1)]
