@@ -4,7 +4,9 @@ Every pair of neighbouring words in a document is joined, by hash, to the places
 where known phrases and notices have that pair. The difference of the two places is
 a diagonal: the place where the whole notice would begin. Each joined pair votes for
 its diagonal; diagonals next to each other are merged, which bridges words put in or
-left out. A phrase must have all its votes on one diagonal, a notice most of them.
+left out. A phrase must have all its votes on one diagonal. A notice is verified: most
+of its pairs must stand there in its order, each counted once, and among them all
+that tell it from other licences' notices.
 """
 
 from __future__ import annotations
@@ -45,6 +47,22 @@ NOTICES = {
 #: Share of a notice's word pairs that must be found, and how far apart merged diagonals may lie.
 NOTICE_SHARE, MERGED_WORDS = 0.8, 3
 
+#: Word pairs that tell notices of similar wording apart; a notice that has one must be found with it.
+TELLING = {"gnu general", "gnu lesser", "lesser general", "version 2", "2 0", "version 3", "mozilla public",
+           "commons attribution", "by nc", "by sa"}
+#: What a telling pair counts besides 1, and pairs of a template whose votes share a number.
+TELLING_WEIGHT, MASK_PAIRS = 1 << 20, 62
+
+#: The most pairs of a notice that stand in its order, telling ones before others: for each pair the best run that ends there.
+IN_ORDER = """aggregate(
+    array_sort(flatten(transform(_found, f -> transform(
+        filter(sequence(0, 61), p -> (f.mask & shiftleft(1L, p)) != 0),
+        p -> struct(f.diagonal + f.part * 62 + p as at, -(f.part * 62 + p) as back))))),
+    transform(weights, w -> 0L),
+    (best, m) -> transform(best, (b, i) -> if(i = -m.back,
+        greatest(b, get(weights, i) + coalesce(array_max(slice(best, 1, i)), 0L)), b)),
+    best -> array_max(best))""".replace("61", str(MASK_PAIRS - 1)).replace("62", str(MASK_PAIRS))
+
 WORD_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -61,6 +79,15 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
     return table.select(F.xxhash64("one", "two").alias("_pair"), "template", "label", "exact", "pairs", "place")
 
 
+def template_weights(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """What each word pair of each notice counts."""
+    rows = []
+    for text, label in notices.items():
+        words = re.split(WORD_GAPS, text.lower())
+        rows.append((f"{label}:{text}", [1 + TELLING_WEIGHT * (f"{one} {two}" in TELLING) for one, two in zip(words, words[1:])]))
+    return spark.createDataFrame(rows, "template string, weights array<long>")
+
+
 def find_licenses(documents: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
                   notices: dict[str, str] | None = None) -> DataFrame:
     """Each document's other columns with n_words and the licences found in its whole text.
@@ -70,8 +97,8 @@ def find_licenses(documents: DataFrame, text: str = "text", phrases: dict[str, s
     empty text. ASCII letters match in either case. Input columns of these three
     names are replaced.
     """
-    templates = template_pairs(documents.sparkSession, PHRASES if phrases is None else phrases,
-                               NOTICES if notices is None else notices)
+    notices = NOTICES if notices is None else notices
+    templates = template_pairs(documents.sparkSession, PHRASES if phrases is None else phrases, notices)
     others = [c for c in documents.columns if c not in (text, "n_words", "places", "notices")]
     table = documents.select(F.struct(F.lit(0).alias("_"), *others).alias("_others"),
                              F.monotonically_increasing_id().alias("_row"),
@@ -80,18 +107,25 @@ def find_licenses(documents: DataFrame, text: str = "text", phrases: dict[str, s
     pairs = table.select("_others", "_row", F.size("_words").alias("n_words"), F.posexplode_outer(F.expr(
         "transform(slice(_words, 2, size(_words)), (w, i) -> xxhash64(get(_words, i), w))")).alias("_at", "_pair"))
     votes = (pairs.join(F.broadcast(templates), "_pair", "left")
-             .groupBy("_row", "template", (F.col("_at") - F.col("place")).alias("diagonal"))
+             .groupBy("_row", "template", (F.col("_at") - F.col("place")).alias("diagonal"),
+                      F.floor(F.col("place") / MASK_PAIRS).cast("int").alias("part"))
              .agg(F.first("_others").alias("_others"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                  F.first("exact").alias("exact"), F.first("pairs").alias("pairs"), F.count("place").alias("votes")))
+                  F.first("exact").alias("exact"), F.first("pairs").alias("pairs"), F.expr(f"bit_or(shiftleft(1L, place % {MASK_PAIRS}))").alias("mask")))
     along = Window.partitionBy("_row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MERGED_WORDS)
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(MERGED_WORDS)
     merged = (votes.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("_group", F.sum("_apart").over(along))
               .groupBy("_row", "template", "_group")
               .agg(F.first("_others").alias("_others"), F.first("n_words").alias("n_words"),
                    F.first("exact").alias("exact"), F.first("label").alias("label"),
                    F.min("diagonal").alias("first_word"),
-                   F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share")))
+                   F.first("pairs").alias("pairs"), F.sum(F.bit_count("mask")).alias("votes"),
+                   F.collect_list(F.struct("diagonal", "part", "mask")).alias("_found"))
+              .join(F.broadcast(template_weights(documents.sparkSession, notices)), "template", "left"))
+    merged = once(merged, "_score", f"if(not exact and votes >= {NOTICE_SHARE} * pairs, {IN_ORDER}, 0L)")
+    told = F.expr(f"_score div {TELLING_WEIGHT} = aggregate(weights, 0L, (sum, w) -> sum + w) div {TELLING_WEIGHT}")
+    merged = merged.withColumn("share", F.when(F.col("exact"), F.col("votes") / F.col("pairs")).when(
+        told, F.col("_score") % TELLING_WEIGHT / F.col("pairs")).otherwise(0.0))
     place, notice = F.struct("label", "first_word"), F.struct("label", "first_word", "share")
     return (merged.groupBy("_row")
             .agg(F.first("_others").alias("_others"), F.first("n_words").alias("n_words"),

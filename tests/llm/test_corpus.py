@@ -214,6 +214,20 @@ def test_license_places_and_notices(table):
     assert not got[3].places and [p.label for p in got[4].places] == ["gpl"] and got[5].n_words == 0
 
 
+def test_notices_are_told_from_similar_ones(table):
+    header = "under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    rows = [(1, header.format("General"), ["gpl"]), (2, header.format("Lesser General"), ["lgpl"]),
+            (3, "licensed under the GNU General Public License, version 2", []),
+            (4, "licensed under the GNU General Public License (GPL), version 3", ["gpl-3.0"]),
+            (5, "all rights all rights", []), (6, "rights reserved all rights", []), (7, "All rights reserved", ["all-rights-reserved"]),
+            (8, "Licensed under the Apache License, Version 1.1", [])]
+    got = licenses.find_licenses(table([(i, text) for i, text, _ in rows])).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in got} == {i: labels for i, _, labels in rows}
+    long = " ".join(f"w{k}" for k in range(150))
+    found = licenses.find_licenses(table([(1, f"x {long}")]), phrases={long: "p"}, notices={long: "n"}).first()
+    assert [tuple(p) for p in found.places] == [("p", 1)] and [tuple(n) for n in found.notices] == [("n", 1, 1.0)]
+
+
 def test_secrets_are_confirmed_by_structure():
     # made-up credentials: a key with toy numbers and a token that signs nothing
     number = lambda n: b"\x02" + bytes([len(n)]) + n
