@@ -4,7 +4,8 @@ Fixed rules reject texts with few words or much repetition. For the rest, each
 language and source has a centre and a scatter of its own, estimated from the
 half to three quarters of its texts that lie closest together (the minimum
 covariance determinant), so junk does not widen what counts as usual. Texts far
-from the centre by Mahalanobis distance are rejected.
+from the centre by Mahalanobis distance are rejected. Small groups are judged by the
+estimate of their language, or of all texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ VECTOR = {
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.15,
 }
 CORE_SHARE, STEPS = 0.75, 3
-#: Groups with fewer texts have no estimate of their own and lose none.
+#: Groups with fewer texts are judged by their language's estimate, and small languages by that of all texts.
 LEAST_GROUP = 20
 #: Median and rejection bound of the squared distance: chi-square with four degrees of freedom.
 USUAL_DISTANCE, LARGEST_DISTANCE = 3.357, 60.0
@@ -89,16 +90,16 @@ def distance(size: int) -> Column:
     return sum((z * z for z in scaled[1:]), scaled[0] * scaled[0])
 
 
-def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float]) -> DataFrame:
+def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float], few: bool = False) -> DataFrame:
     """For each group the centre, the scatter's triangular root and the median distance of its core.
 
     Starts from medians and absolute deviations; each step keeps the texts closest to
     the last estimate and takes their mean and covariance, which can only shrink the
-    covariance's determinant.
+    covariance's determinant. What is joined to the texts has one row for each group.
     """
-    size = len(spreads)
+    size, small = len(spreads), F.broadcast if few else lambda table: table
     medians = vectors.groupBy(*group).agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
-    near = vectors.join(medians, group).groupBy(*group).agg(
+    near = vectors.join(small(medians), group).groupBy(*group).agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(size)],
         *[F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5).alias(f"d{i}") for i in range(size)])
     flat = [(F.lit(0.0) if i != j else 1.4826 * F.col(f"d{i}") + spreads[i]).alias(f"l{i}{j}")
@@ -106,10 +107,10 @@ def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float])
     estimates = near.select(*group, *[f"m{i}" for i in range(size)], *flat)
     for _ in range(STEPS):
         estimates = materialize(estimates)
-        far = vectors.join(estimates, group).withColumn("_d", distance(size)).select(
+        far = vectors.join(small(estimates), group).withColumn("_d", distance(size)).select(
             *group, *[f"x{i}" for i in range(size)], "_d")
         core = far.groupBy(*group).agg(F.percentile_approx("_d", CORE_SHARE).alias("_core"))
-        inside = far.join(core, group).where("_d <= _core")
+        inside = far.join(small(core), group).where("_d <= _core")
         moments = inside.groupBy(*group).agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in range(size)],
             *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)])
@@ -118,7 +119,7 @@ def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float])
         root = [column.alias(f"l{i}{j}") for (i, j), column in cholesky(scatter, size).items()]
         estimates = moments.select(*group, *[f"m{i}" for i in range(size)], *root)
     estimates = materialize(estimates)
-    usual = vectors.join(estimates, group).groupBy(*group).agg(
+    usual = vectors.join(small(estimates), group).groupBy(*group).agg(
         F.count("*").alias("_texts"), F.percentile_approx(distance(size), 0.5).alias("_usual"))
     return materialize(estimates.join(usual, group))
 
@@ -134,12 +135,16 @@ def judge(measured: DataFrame, language: str = "lang", source: str = "source") -
         "base_failed": F.expr(f"n_words < {FEWEST_WORDS} or n_repeat_words > {REPEATED_SHARE} * n_words"),
         **{f"x{i}": F.expr(value).cast("double") for i, value in enumerate(VECTOR)}}))
     size, group = len(VECTOR), ["_lang", "_source"]
-    usable = measured.where("not base_failed").select(*group, *[f"x{i}" for i in range(size)])
-    estimates = robust_estimates(usable, group, list(VECTOR.values()))
-    result = measured.join(estimates, group, "left").withColumn(
+    usable = measured.where("not base_failed").select(*group, F.lit("").alias("_all"), *[f"x{i}" for i in range(size)])
+    result, enough = measured.withColumn("_all", F.lit("")), F.col("_texts") >= LEAST_GROUP
+    for level, own in enumerate((group, ["_lang"], ["_all"])):
+        estimates = robust_estimates(usable, own, list(VECTOR.values()), few=level > 0)
+        estimate = F.struct(*[c for c in estimates.columns if c not in own]).alias(f"_level{level}")
+        estimates = (estimates if own == ["_all"] else estimates.where(enough)).select(*own, estimate)
+        result = result.join(F.broadcast(estimates) if level else estimates, own, "left")
+    result = result.withColumn("_level", F.coalesce("_level0", "_level1", "_level2")).select("*", "_level.*").withColumn(
         "distance", distance(size) * F.least(F.lit(1.0), USUAL_DISTANCE / F.greatest("_usual", F.lit(1e-9))))
-    kept = ~F.col("base_failed") & ((F.coalesce("_texts", F.lit(0)) < LEAST_GROUP)
-                                    | (F.col("distance") <= LARGEST_DISTANCE))
+    kept = ~F.col("base_failed") & (F.col("distance") <= LARGEST_DISTANCE)
     columns = [c for c in measured.columns if c not in group and c not in {f"x{i}" for i in range(size)}]
     return result.withColumn("kept", kept).select(*columns, "distance", "kept")
 

@@ -290,3 +290,12 @@ def test_junk_is_an_outlier_of_its_source(table, prose):
     rows = [(i, prose(i, 150)) for i in range(120)] + [(500 + i, " | ".join(prose(i, 90).split())) for i in range(5)]
     got = {r.doc_id: r.kept for r in quality.judge(quality.text_statistics(table(rows))).collect()}
     assert all(kept == (i < 500) for i, kept in got.items())
+
+
+def test_junk_of_small_sources_is_judged_by_its_language(spark, prose):
+    junk = " | ".join(prose(700, 90).split())
+    rows = [(i, prose(i, 150), "en", "large") for i in range(60)] + [(60 + i, prose(60 + i, 150), "en", f"s{i}") for i in range(5)]
+    rows += [(100, junk, "en", "s1"), (101, junk, "de", "s1"), (102, prose(102, 150), "de", "s1"), (103, "few words", "fr", "s2")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in quality.judge(quality.text_statistics(documents)).collect()}
+    assert {i for i, kept in got.items() if not kept} == {100, 101, 103} and len(got) == len(rows)
