@@ -7,7 +7,7 @@ from collections import Counter
 
 import brute
 import pytest
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.functions import topics as TP
 from telemetra.plans import bridge, devices, records

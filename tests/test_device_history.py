@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import devices as D
 from telemetra.operators import rollup_table as RT

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import sequences
 from telemetra.operators.anomaly import flag_unusual

@@ -7,7 +7,7 @@ from collections import Counter
 
 import brute
 import pytest
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import rollup_table as RT
 from telemetra.plans import records, rollup_table, rollups

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import bridge as B
 from telemetra.sinks.files import read_routed

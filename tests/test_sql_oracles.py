@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_rows, rows_of
+from compare import duck_rows, rows_of
 
 from telemetra.plans import bridge, devices, records, rollup_table
 

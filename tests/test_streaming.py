@@ -9,7 +9,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import windows
 from telemetra.plans import bridge, rollups

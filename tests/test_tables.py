@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.operators import tables as TB
 from telemetra.operators.telemetry import assert_decodes, split_good_bad

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from compare import rows_of
 
 from telemetra.plans import devices, records, rollup_table, rollups
 
