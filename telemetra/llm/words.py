@@ -1,8 +1,9 @@
 """Word hashes of whole text columns, computed on the UTF-8 bytes with numpy.
 
 A word is a run of ASCII letters and digits and of any characters beyond ASCII;
-ASCII capitals count as small letters. Each word becomes a 64-bit hash, so later
-steps compare numbers instead of strings.
+ASCII capitals count as small letters. With another table of letters it is a run of
+anything but white space. Each word becomes a 64-bit hash, so later steps compare
+numbers instead of strings.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ FOLDED[0x30:0x3A] = np.arange(0x30, 0x3A)
 FOLDED[0x41:0x5B] = FOLDED[0x61:0x7B] = np.arange(0x61, 0x7B)
 FOLDED[0x80:] = np.arange(0x80, 0x100)
 
+#: Letters of words that end at ASCII white space only, as they are and with capitals as small letters.
+VISIBLE = np.arange(1, 257, dtype=np.uint16)
+VISIBLE[[0x20, *range(0x09, 0x0E)]] = 0
+VISIBLE_FOLDED = VISIBLE.copy()
+VISIBLE_FOLDED[0x41:0x5B] = VISIBLE[0x61:0x7B]
+
 BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
@@ -60,9 +67,13 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def hashed_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash and first byte, and for each text the number of words before it (and in all)."""
-    letters = FOLDED[data]
+def hashed_words(data: np.ndarray, bounds: np.ndarray,
+                 letters: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash and first byte, and for each text the number of words before it (and in all).
+
+    ``letters`` numbers the bytes that words consist of; all others have 0.
+    """
+    letters = letters[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = letters != 0
     edges = bounds[1:-1]
