@@ -40,12 +40,12 @@ def test_runs_equal_brute_force(table):
 
 
 def test_odd_texts_have_defined_runs(table):
-    rows = [(1, None), (2, ""), (3, " \n\t"), (4, "é é é"), (5, "a\x0b" * 50000), (6, "b " * 12), (6, "b " * 12),
+    rows = [(1, None), (2, ""), (3, " \n\t"), (4, "é é\xa0é"), (5, "a\x0b" * 50000), (6, "b " * 12), (6, "b " * 12),
             (None, "c " * 11), (7, "a b c d e f " * 2)]
     odd = table(rows)
     found = [(r.doc_id, r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in collapse_runs(odd).collect()]
     assert sorted(found, key=str) == sorted([
-        (1, 0, [], ""), (2, 0, [], ""), (3, 0, [], ""), (4, 2, [], "é é é"), (5, 50000, [(0, 50000, 1)], "a"),
+        (1, 0, [], ""), (2, 0, [], ""), (3, 0, [], ""), (4, 2, [], "é é\xa0é"), (5, 50000, [(0, 50000, 1)], "a"),
         (6, 12, [(0, 12, 1)], "b"), (6, 12, [(0, 12, 1)], "b"), (None, 11, [], "c " * 10 + "c"),
         (7, 12, [(0, 12, 6)], "a b c d e f")], key=str)
     assert collapse_runs(odd.where("false")).count() == 0
