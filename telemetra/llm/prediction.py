@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.batches import ship_package
-from telemetra.llm.words import VISIBLE_FOLDED, mix, powers, text_blocks
+from telemetra.llm.words import mix, powers, text_blocks
 from telemetra.operators.rows import materialize
 from telemetra.sources.files import table_path
 
@@ -32,7 +32,11 @@ ORDER = 5
 BLOCK_BYTES, COUNTED_CODES = 32 << 20, 4_000_000
 ROWS = 100_000
 BASE = 0xD6E8FEB86659FD93
-END = 0x0A
+SPACE, END = 0x20, 0x0A
+#: Capitals as small letters, and all white space as spaces.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[0x41:0x5B] = PLAIN[0x61:0x7B]
+PLAIN[0x09:0x0E] = SPACE
 
 
 class Symbols:
@@ -44,50 +48,84 @@ class Symbols:
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, order: int):
-        letters, count = VISIBLE_FOLDED[data], len(bounds) - 1
-        visible = letters != 0
-        first = visible.copy()
-        first[1:] &= ~visible[:-1]
-        edges = bounds[:-1][bounds[:-1] < len(data)]
-        first[edges] = visible[edges]
-        places = np.flatnonzero(visible)
-        text = np.searchsorted(bounds, places, "right") - 1
-        starts = first[places]
-        words = np.bincount(text[starts], minlength=count)
-        size = np.bincount(text, minlength=count) + np.maximum(words - 1, 0) + order  # with ends, which pad the next context
-        stop = np.cumsum(size) + order
-        spaces = np.cumsum(starts) - 1 - (np.cumsum(words) - words)[text]
-        at = np.arange(len(places)) - np.searchsorted(text, np.arange(count))[text] + spaces + (stop - size)[text]
-        stream = np.full(stop[-1] if count else order, 0x20, np.uint8)
-        stream[:order] = END
-        for n in range(order):
-            stream[stop - order + n] = END
-        stream[at] = letters[places] - 1
-        scored = np.ones(len(stream), bool)
-        scored[:order] = False
-        for n in range(1, order):
-            scored[stop - order + n] = False
-        owner = np.repeat(np.arange(count), size)
-        end = np.flatnonzero(scored)
-        grams = np.zeros(len(end), np.int64)
-        for n in range(order, -1, -1):
-            grams = (grams << 8) | stream[end - n]
-        self.grams, self.gram_text = grams, owner[end - order]
-
-        begin = np.concatenate([at[starts], stop - order])
-        whole = np.concatenate([np.diff(np.append(np.flatnonzero(starts), len(places))), np.ones(count, np.int64)])
+        count, pad = len(bounds) - 1, max(order, 1)  # ends are also the context of the next text
+        letters = PLAIN[data]
+        visible = letters != SPACE
+        kept = visible.copy()  # and the last space before each word but a text's first
+        kept[:-1] |= visible[1:]
+        edges = bounds[1:-1][(bounds[1:-1] > 0)] - 1
+        kept[edges] = visible[edges]
+        until = np.concatenate([[0], np.cumsum(kept)])
+        size = np.diff(until[bounds])
+        first = np.searchsorted(until, until[bounds[:-1]] + 1)[size > 0] - 1
+        kept[first] = visible[first]
+        size[size > 0] -= ~visible[first]
+        stop = np.cumsum(size)
+        stream = np.insert(letters[kept], np.repeat(stop, pad), END)
+        stream = np.concatenate([np.full(pad, END, np.uint8), stream])
+
+        grams = stream[pad:].astype(np.int64)
+        for n in range(1, order + 1):
+            grams |= stream[pad - n : len(stream) - n].astype(np.int64) << (8 * n)
+        ends = stop + np.arange(count) * pad  # places in ``grams``
+        scored = np.ones(len(grams), bool)
+        for n in range(1, pad):
+            scored[ends + n] = False
+        self.grams, self.gram_text = grams[scored], np.repeat(np.arange(count), size + 1)
+
+        inside = (stream != SPACE) & (stream != END)
+        edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        begin, length = edge[::2], edge[1::2] - edge[::2]
+        self.token_text = np.concatenate([np.searchsorted(ends + pad, begin), np.arange(count)])
+        begin, length = np.concatenate([begin, ends + pad]), np.concatenate([length, np.ones(count, np.int64)])
         total = np.zeros(len(stream) + 1, np.uint64)
         np.cumsum((stream + np.uint64(1)) * powers(BASE, len(stream)), out=total[1:])
         back = powers(pow(BASE, -1, 1 << 64), len(stream) + 1)
-        hashes = mix((total[begin + whole] - total[begin]) * back[begin])
+        hashes = mix((total[begin + length] - total[begin]) * back[begin])
         self.tokens = (hashes | np.uint64(1 << 63)).view(np.int64)
-        self.token_text = np.concatenate([text[starts], np.arange(count)])
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order and how often each occurs."""
+    return np.unique(codes, return_counts=True)  # with counts, numpy sorts, which is faster than its hashing
 
 
 def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in order, with the sums of their counts."""
-    unique, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return unique, np.bincount(place, np.concatenate(counts), len(unique)).astype(np.int64)
+    codes, counts = np.concatenate(codes), np.concatenate(counts)
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+    return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+class Answers:
+    """Values by code: one place for each code's hash, and a sorted list of codes whose place is taken."""
+
+    STEP = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(62 - max(len(codes), 1).bit_length())
+        self.codes, self.values = np.zeros((2, 4 << max(len(codes), 1).bit_length()), np.int64)
+        self.values = self.values.view(np.float64)
+        place = self.place(codes)
+        self.codes[place], self.values[place] = codes, values
+        rest = np.flatnonzero(self.codes[place] != codes)
+        rest = rest[np.argsort(codes[rest])]
+        self.other_codes, self.other_values = codes[rest], values[rest]
+
+    def place(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * self.STEP) >> self.shift
+
+    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
+        place = self.place(codes)
+        values, rest = self.values[place], np.flatnonzero(self.codes[place] != codes)
+        if len(rest):
+            place = np.searchsorted(self.other_codes, codes[rest])
+            if not len(self.other_codes) or (self.other_codes[np.minimum(place, len(self.other_codes) - 1)] != codes[rest]).any():
+                raise RuntimeError("the documents changed while they were scored")
+            values[rest] = self.other_values[place]
+        return values
 
 
 def counted(texts: DataFrame, order: int) -> DataFrame:
@@ -100,9 +138,10 @@ def counted(texts: DataFrame, order: int) -> DataFrame:
             for row, data, bounds in text_blocks(batch.column("text")):
                 symbols = Symbols(data, bounds, order)
                 for own, text in ((symbols.grams, symbols.gram_text), (symbols.tokens, symbols.token_text)):
-                    found = merged([own], [learn[row + text]])
-                    codes.append(found[0])
-                    counts.append(found[1])
+                    learnt = learn[row + text]
+                    found, other = distinct(own[learnt]), distinct(own[~learnt])[0]
+                    codes += [found[0], other]
+                    counts += [found[1], np.zeros(len(other), np.int64)]
                 if sum(map(len, codes)) > COUNTED_CODES:
                     codes, counts = ([part] for part in merged(codes, counts))
                     if len(codes[0]) > COUNTED_CODES // 2:
@@ -186,31 +225,22 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
         for batch in block.select(["text"]).to_batches():
             for _, data, bounds in text_blocks(batch.column(0)):
                 symbols = Symbols(data, bounds, order)
-                codes += [np.unique(symbols.grams), np.unique(symbols.tokens)]
-        codes = np.unique(np.concatenate(codes))
+                codes += [distinct(symbols.grams)[0], distinct(symbols.tokens)[0]]
+        codes = distinct(np.concatenate(codes))[0]
         return pa.table({"block": np.full(len(codes), block["block"][0].as_py()), "code": codes})
 
     def answer(block: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, values = (answers[name].to_numpy() for name in ("code", "value"))
-        ranked = np.argsort(codes)
-        codes, values, results = codes[ranked], values[ranked], []
-
-        def looked_up(asked: np.ndarray) -> np.ndarray:
-            place = np.searchsorted(codes, asked)
-            if (codes[np.minimum(place, len(codes) - 1)] != asked).any():
-                raise RuntimeError("the documents changed while they were scored")
-            return values[place]
-
+        found, results = Answers(*(answers[name].to_numpy() for name in ("code", "value"))), []
         for batch in block.to_batches():
             tokens, known, simple, score = np.zeros((4, batch.num_rows))
             for row, data, bounds in text_blocks(batch.column("text")):
                 symbols, count = Symbols(data, bounds, order), len(bounds) - 1
-                rows, seen = slice(row, row + count), looked_up(symbols.tokens)
+                rows, seen = slice(row, row + count), found[symbols.tokens]
                 tokens[rows] = np.bincount(symbols.token_text, minlength=count)
                 known[rows] = np.bincount(symbols.token_text, seen > 0, count)
                 chance = np.log10((seen + 0.5) / (train_tokens + 0.5 * (train_kinds + 1)))
                 simple[rows] = np.bincount(symbols.token_text, chance, count)
-                score[rows] = np.bincount(symbols.gram_text, looked_up(symbols.grams), count)
+                score[rows] = np.bincount(symbols.gram_text, found[symbols.grams], count)
             results.append(pa.record_batch({
                 "doc_id": batch.column("doc_id"), "learnt": batch.column("learn"), "n_tokens": tokens.astype(np.int64),
                 "n_known": known.astype(np.int64), "token_counts_score": simple, "score": score}))

@@ -21,11 +21,9 @@ FOLDED[0x30:0x3A] = np.arange(0x30, 0x3A)
 FOLDED[0x41:0x5B] = FOLDED[0x61:0x7B] = np.arange(0x61, 0x7B)
 FOLDED[0x80:] = np.arange(0x80, 0x100)
 
-#: Letters of words that end at ASCII white space only, as they are and with capitals as small letters.
+#: Letters of words that end at ASCII white space only, with capitals as they are.
 VISIBLE = np.arange(1, 257, dtype=np.uint16)
 VISIBLE[[0x20, *range(0x09, 0x0E)]] = 0
-VISIBLE_FOLDED = VISIBLE.copy()
-VISIBLE_FOLDED[0x41:0x5B] = VISIBLE[0x61:0x7B]
 
 BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}

@@ -71,7 +71,7 @@ def test_longer_contexts_predict_held_out_documents_better(spark, medium):
     totals = [score_texts(documents, learn, order=order).where("not learnt").agg(F.sum("score")).first()[0]
               for order in (0, 2, 4)]
     assert totals[2] > 0.9 * totals[1] > 0.8 * totals[0]
-    own = document_probabilities(spark, medium).where("held_out").agg(F.sum("score"), F.avg("n_known / n_tokens")).first()
+    own = document_probabilities(spark, medium).where("held_out").agg(F.sum("score"), F.expr("avg(n_known / n_tokens)")).first()
     assert own[0] > totals[2] and own[1] > 0.5
 
 
