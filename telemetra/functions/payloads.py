@@ -32,6 +32,7 @@ STRICT_JSON_OPTIONS = {
 }
 
 MEMBER_MAP = T.MapType(T.StringType(), T.VariantType())
+TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
 # A parse that materialises nothing: it only records whether the text is valid.
 CORRUPT_FIELD = "_corrupt"
@@ -67,6 +68,31 @@ def member_map(text) -> Column:
     return F.from_json(_col(text), MEMBER_MAP, STRICT_JSON_OPTIONS)
 
 
+def member_texts(text) -> Column:
+    """Top-level members of a JSON object in order, repeats kept, as an array of key and value.
+
+    A value is a string's content or any other value's JSON text, whatever its size and
+    nesting; JSON null is NULL.
+    """
+    return F.map_entries(F.from_json(_col(text), TEXT_MAP, STRICT_JSON_OPTIONS))
+
+
+def declared_members(text, names: list[str]) -> Column:
+    """A JSON object with only the members ``names`` of one without repeated top-level names.
+
+    Objects and arrays among them become empty, so that names repeated inside don't matter.
+    """
+    listed = F.concat(F.lit("["), _col(text), F.lit("]"))  # paths through an array keep a string's quotes
+
+    def member(name: Column) -> Column:
+        value = F.call_function("get_json_object", listed, F.concat(F.lit("$[*]."), name))
+        short = F.when(value.startswith("{"), F.lit("{}")).when(value.startswith("["), F.lit("[]")).otherwise(value)
+        return F.concat(F.lit('"'), name, F.lit('":'), short)
+
+    members = F.filter(F.transform(F.array(*map(F.lit, names)), member), lambda m: m.isNotNull())
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 # A text that is one flat object: a single pair of braces, first and last, and
 # no brackets at all. Such a text cannot hold a second value.
 _FLAT_OBJECT = r"^\{[^\[\]{}]*+\}$"
@@ -90,11 +116,6 @@ def trimmed(text) -> Column:
     return _trimmed(text)
 
 
-def is_parsed_object(trimmed_text, members) -> Column:
-    """True when ``members`` (``member_map`` of ``trimmed_text``) is the whole text."""
-    return _col(members).isNotNull() & _single_value(_col(trimmed_text))
-
-
 def is_single_object(trimmed_text, keys, valid) -> Column:
     """True when the text is exactly one JSON object, from cheap evidence.
 
@@ -145,21 +166,33 @@ def is_object_payload(payload) -> Column:
     return is_json_object(utf8_text(payload))
 
 
-def _last_member_wins(m: Column) -> Column:
-    keys = F.map_keys(m)
-    entries = F.map_entries(m)
-    kept = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-        lambda later: later["key"] == e["key"]))
-    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), m).otherwise(F.map_from_entries(kept))
+def _quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    array = F.to_json(F.array(text))
+    return array.substr(F.lit(2), F.length(array) - 2)
+
+
+def _last_members(text: Column) -> Column:
+    """The members of an object's text as ``"name":value`` texts, the last of each name, none changed in value.
+
+    Whether a value is a string follows from its type. Where a nested object repeats names Spark cannot tell
+    types; a value is then a number, true, false, an object or array if it reads like one and doesn't stand
+    in the text with quotes.
+    """
+    texts, values = member_texts(text), F.map_values(member_map(text))
+    literal = r"^(-?[0-9].*|true|false|\{.*\}|\[.*\])$"
 
+    def written(entry: Column, place: Column) -> Column:
+        value = entry["value"]
+        is_string = F.when(values.isNotNull(), F.schema_of_variant(F.get(values, place)) == "STRING").otherwise(
+            ~value.rlike("(?s)" + literal) | F.contains(text, _quoted(value)))
+        json = F.when(value.isNull(), F.lit("null")).when(is_string, _quoted(value)).otherwise(value)
+        return F.struct(entry["key"].alias("key"), F.concat(_quoted(entry["key"]), F.lit(":"), json).alias("json"))
 
-def envelope_from_members(members, topic) -> Column:
-    """The envelope built from a parsed ``member_map`` (see :func:`envelope`)."""
-    m = _last_member_wins(_col(members))
-    with_topic = F.when(F.map_contains_key(m, "topic"), m).otherwise(
-        F.map_concat(F.create_map(F.lit("topic"), _col(topic).cast("variant")), m))
-    return F.to_json(with_topic)
+    members = F.transform(texts, written)
+    last = F.filter(members, lambda m, i: ~F.exists(
+        F.slice(members, i + 2, F.size(members)), lambda later: later["key"] == m["key"]))
+    return F.transform(last, lambda m: m["json"])
 
 
 def _spliced_envelope(trimmed_text, keys, topic) -> Column:
@@ -167,17 +200,16 @@ def _spliced_envelope(trimmed_text, keys, topic) -> Column:
 
     For an object without repeated names the payload text is kept as it is,
     with ``"topic": <path>`` inserted after the opening brace unless the object
-    already has a ``topic`` member. Objects with repeated names are rebuilt from
-    their parsed members, keeping the last value of each name; where a nested
-    object repeats names too, Spark cannot hold the members and the text is spliced.
+    already has a ``topic`` member. Objects with repeated names are first written
+    anew with the last value of each name.
     """
     t, k = _col(trimmed_text), _col(keys)
     path = F.to_json(F.struct(_col(topic).alias("topic")), {"ignoreNullFields": "false"})
-    spliced = F.when(F.size(k) == 0, path).otherwise(
-        F.concat(F.regexp_replace(path, r"\}$", ","), t.substr(F.lit(2), F.length(t))))
-    as_written = F.when(F.array_contains(k, "topic"), t).otherwise(spliced)
     repeated = F.size(k) != F.size(F.array_distinct(k))
-    return F.when(repeated, F.coalesce(envelope_from_members(member_map(t), topic), as_written)).otherwise(as_written)
+    own = F.when(repeated, F.concat(F.lit("{"), F.array_join(_last_members(t), ","), F.lit("}"))).otherwise(t)
+    spliced = F.when(F.size(k) == 0, path).otherwise(
+        F.concat(F.regexp_replace(path, r"\}$", ","), own.substr(F.lit(2), F.length(own))))
+    return F.when(F.array_contains(k, "topic"), own).otherwise(spliced)
 
 
 def envelope(payload, topic) -> Column:
@@ -202,12 +234,6 @@ def with_envelope(df, payload: str = "payload", topic: str = "topic", out: str =
     return staged.select(*df.columns, env.alias(out))
 
 
-def member_topic(m: Column) -> Column:
-    """Member ``topic`` as text when it is a JSON string, else NULL."""
-    x = F.try_element_at(m, F.lit("topic"))
-    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
-
-
 def _is_absent_or_null(x: Column) -> Column:
     return x.isNull() | F.is_variant_null(x)
 

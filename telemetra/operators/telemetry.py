@@ -65,6 +65,11 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
         "*", F.json_object_keys("_t").alias("_keys"),
         F.from_json("_t", _MEMBER_STRUCT, {**P.STRICT_JSON_OPTIONS,
                                            "columnNameOfCorruptRecord": _CORRUPT}).alias("_s"))
+    # The parser also refuses names repeated inside a member, which only matter for the members' types.
+    failed = F.col("_s").getField(_CORRUPT).isNotNull() & F.col("_keys").isNotNull() & P.strictly_valid("_t")
+    reread = F.from_json(P.declared_members("_t", _MEMBER_STRUCT.names[:-1]), _MEMBER_STRUCT,
+                         {**P.STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = parsed.withColumn("_s", F.when(failed, reread).otherwise(F.col("_s")))
     members = parsed.select(
         "*",
         P.is_single_object("_t", "_keys", F.col("_s").getField(_CORRUPT).isNull()).alias("_is_object"),

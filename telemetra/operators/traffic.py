@@ -143,13 +143,9 @@ def envelope_topic_conflicts(landed: DataFrame) -> DataFrame:
     guarded = landed.where(TP.has_route_depth("topic"))
     text = P.trimmed(P.utf8_text("payload"))
     staged = guarded.select("landing_seq", "topic", text.alias("_t"))
-    staged = staged.select("*", P.member_map("_t").alias("_m"))
+    staged = staged.select("*", P.object_keys("_t").alias("_k"), P.strictly_valid("_t").alias("_ok"))
     # The last of repeated members is the one a JSON reader keeps.
-    member = F.element_at(F.filter(F.map_entries("_m"), lambda e: e["key"] == "topic"), -1)["value"]
-    with_member = select_where(staged, P.is_parsed_object("_t", "_m") & F.map_contains_key("_m", "topic"),
-                               ["landing_seq", "topic", member.alias("_v")])
-    is_string = F.schema_of_variant("_v") == "STRING"
-    as_text = F.when(is_string, F.variant_get("_v", "$", "string")).otherwise(F.to_json("_v"))
-    return (with_member.select("landing_seq", "topic", as_text.alias("payload_topic"), is_string.alias("_s"))
-            .where(~(F.col("_s") & (F.col("payload_topic") == F.col("topic"))))
-            .select("landing_seq", "topic", "payload_topic"))
+    own = F.element_at(F.filter(P.member_texts("_t"), lambda m: m["key"] == "topic"), -1)["value"]
+    holds = P.is_single_object("_t", "_k", "_ok") & F.array_contains("_k", "topic")
+    found = select_where(staged, holds, ["landing_seq", "topic", F.coalesce(own, F.lit("null")).alias("payload_topic")])
+    return found.where("payload_topic != topic")

@@ -15,11 +15,18 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.operators import bridge as B
+from telemetra.operators.offsets import latest_commits
 from telemetra.operators.telemetry import typed_telemetry
+from telemetra.plans.bridge import DEFAULT_LIST_ID
 from telemetra.session import new_work_dir
 from telemetra.sinks.console import start_callback, start_console
-from telemetra.sources.files import read_table
+from telemetra.sources.files import read_parquet, read_table, table_path
+from telemetra.sources.landed import stream_landed
+from telemetra.sources.schemas import LANDED_SCHEMA
+from telemetra.streaming import bridge as SB
 from telemetra.streaming import idle as IDL
+from telemetra.streaming import offsets as OF
 from telemetra.streaming import rollups as SR
 from telemetra.streaming import state as ST
 from telemetra.streaming.sources import table_stream
@@ -69,6 +76,72 @@ def device_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.read_state(spark, table)
 
 
+def bridge_stream_resume(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST_ID) -> DataFrame:
+    """The bridge as a stream over the landing files as they arrive, stopped while it reads the second one.
+
+    Each restart goes on from the checkpoint. Returns what was forwarded; messages that are no JSON objects
+    lie in the quarantine folder beside it, and the log says how many there are.
+    """
+    filters = B.load_filter_lists(read_table(spark, tables_dir, "sub_lists"), [list_id]).get(list_id, [])
+    folder = new_work_dir(spark, "bridge_resume")
+    landing, output, checkpoint = (os.path.join(folder, name) for name in ("landing", "output", "checkpoint"))
+
+    def arrive(name: str) -> None:
+        read_parquet(spark, table_path(tables_dir, name), LANDED_SCHEMA).write.mode("append").parquet(landing)
+
+    def start(trigger: dict):
+        return SB.start_once(stream_landed(spark, landing), filters, output, checkpoint, trigger=trigger)
+
+    arrive("mqtt_messages")
+    query = start({"processingTime": "0 seconds"})
+    query.processAllAvailable()
+    arrive("landing_file_2")
+    query.stop()
+    start({"availableNow": True}).awaitTermination()
+    arrive("landing_file_3")
+    start({"availableNow": True}).awaitTermination()
+    log.info("messages in quarantine: %d", SB.read_quarantine(spark, output).count())
+    return SB.read_records(spark, output)
+
+
+def group_offset_commit(spark: SparkSession, tables_dir: str, group_id: str = "rollup-db") -> DataFrame:
+    """What a consumer group reads from its latest commits on, and where its commits stand afterwards."""
+    folder = new_work_dir(spark, "group_commits")
+    commits, output = os.path.join(folder, "commits"), os.path.join(folder, "output")
+    read_table(spark, tables_dir, "group_offsets").write.parquet(os.path.join(commits, "earlier"))
+    records, work = read_table(spark, tables_dir, "broker_records"), os.path.join(folder, "job")
+    OF.start_group(table_stream(spark, tables_dir, "broker_records"), records, commits, group_id, work,
+                   _batch_writer(output)).awaitTermination()
+    starts = OF.start_positions(spark, os.path.join(work, "start"), records, commits, group_id)
+    written = (spark.read.schema(records.schema).parquet(output).groupBy(F.col("topic").alias("kafka_topic"), "partition")
+               .agg(F.count("*").alias("records")))
+    committed = latest_commits(OF.read_commits(spark, commits), group_id).drop("group_id")
+    return (starts.join(written, OF.PARTITION, "left").join(committed, OF.PARTITION)
+            .select(*OF.PARTITION, "start_offset", F.coalesce("records", F.lit(0)).alias("records"), "committed_offset"))
+
+
+def session_rollup_stream(spark: SparkSession, tables_dir: str, delay: str = SR.DEFAULT_DELAY) -> DataFrame:
+    """Per-device bursts from a stream; the last ones close when the end of the input is announced.
+
+    The log says how many rows came too late.
+    """
+    folder = new_work_dir(spark, "session_stream")
+    output, checkpoint, ends = (os.path.join(folder, name) for name in ("output", "checkpoint", "ends"))
+    bursts = SR.session_rollup_stream(table_stream(spark, tables_dir, "broker_records"), delay,
+                                      ends=SR.end_stream(spark, ends))
+    late = SR.LateRows()
+    spark.streams.addListener(late)
+    try:
+        SR.write_parquet(bursts, output, checkpoint).awaitTermination()
+        SR.announce_end(read_table(spark, tables_dir, "broker_records"), ends, delay)
+        query = SR.write_parquet(bursts, output, checkpoint)
+        query.awaitTermination()
+        log.info("rows that came too late: %d", late.total(query))
+    finally:
+        spark.streams.removeListener(late)
+    return spark.read.schema(bursts.schema).parquet(output)
+
+
 def processing_time_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed telemetry stamped with the time it is processed."""
     typed = typed_telemetry(read_table(spark, tables_dir, "broker_records"))

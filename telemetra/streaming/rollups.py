@@ -9,9 +9,12 @@ micro-batch runs, as jobs that stamp rows with the wall clock do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from telemetra.operators import windows
 from telemetra.operators.telemetry import typed_telemetry
@@ -26,10 +29,73 @@ def event_time_rollup(records: DataFrame, delay: str = DEFAULT_DELAY,
     return windows.tumbling_rollup(typed, size=size, measures=measures)
 
 
-def session_rollup_stream(records: DataFrame, delay: str = DEFAULT_DELAY, gap: str = "1 second") -> DataFrame:
-    """Per-device bursts, each emitted once after the watermark passes its end."""
-    typed = typed_telemetry(records).withWatermark("ts", delay)
-    return windows.session_rollup_native(typed, gap=gap)
+def session_rollup_stream(records: DataFrame, delay: str = DEFAULT_DELAY, gap: str = "1 second",
+                          ends: DataFrame | None = None) -> DataFrame:
+    """Per-device bursts, each emitted once after the watermark passes its end.
+
+    A watermark follows the records, so the last bursts stay open while none arrive. ``ends``,
+    a stream of times (``ts``) by which all input had arrived, moves it on: see :func:`announce_end`.
+    """
+    typed = typed_telemetry(records)
+    if ends is None:
+        return windows.session_rollup_native(typed.withWatermark("ts", delay), gap=gap)
+    marks = ends.select("ts").withColumn("_end", F.lit(True))
+    rows = typed.withColumn("_end", F.lit(False)).unionByName(marks, allowMissingColumns=True).withWatermark("ts", delay)
+    # A filter on an aggregate stays above the watermark, which has to see the marks.
+    grouped = rows.groupBy("topic", "_end", F.session_window("ts", gap).alias("_w")).agg(
+        *windows.rollup_measures(), F.bool_or("_end").alias("_mark"))
+    return grouped.where("not _mark").select(
+        "topic", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        *windows.ROLLUP_COLUMNS[3:])
+
+
+def end_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The stream of announced ends in the folder ``path``, which is made if it is new."""
+    spark.createDataFrame([], "ts TIMESTAMP").write.mode("append").parquet(path)
+    return spark.readStream.schema("ts TIMESTAMP").parquet(path)
+
+
+def announce_end(records: DataFrame, path: str, delay: str = DEFAULT_DELAY, gap: str = "1 second") -> None:
+    """Say that no records up to the latest of ``records`` are missing, so that all open windows close.
+
+    Adds one time to the folder ``path``; the streams of records stay as they are. Records that still
+    arrive for closed windows count as late.
+    """
+    after = F.max("timestamp") + F.expr(f"interval {delay}") + 2 * F.expr(f"interval {gap}")
+    records.agg(after.alias("ts")).where("ts is not null").write.mode("append").parquet(path)
+
+
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries drop for being older than the watermark, over whole runs.
+
+    A query keeps its id when it is started again from its checkpoint, and its count here.
+    """
+
+    def __init__(self):
+        self.dropped: Counter = Counter()
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def total(self, query: StreamingQuery, timeout: float = 60.0) -> int:
+        """Rows dropped by a query that has ended; waits until its last event has arrived."""
+        with self._change:
+            if not self._change.wait_for(lambda: str(query.runId) in self._ended, timeout):
+                raise TimeoutError("the query has not ended")
+        return self.dropped[str(query.id)]
 
 
 def with_processing_time(typed: DataFrame, column: str = "processed_at") -> DataFrame:

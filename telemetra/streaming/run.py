@@ -92,7 +92,7 @@ def start(job: str, spark: SparkSession, s: Settings):
         landed = stream_landed(spark, _require(s.landed_path, "LANDED_PATH"))
         output, every_second = _require(s.output, "OUTPUT"), {"processingTime": "1 second"}
         rejects = bridge.start_rejects(landed, os.path.join(output, "quarantine"), os.path.join(ckpt, "quarantine"),
-                                       every_second)
+                                       s.sub_topics, every_second)
         records = os.path.join(ckpt, "records")
         if s.kafka_servers:
             return bridge.start_to_kafka(landed, s.sub_topics, s.kafka_servers, records, every_second), rejects
