@@ -98,10 +98,13 @@ def private_keys(text: str) -> Iterator[tuple[int, int]]:
 
 
 def is_signed_token(text: str) -> bool:
-    """Whether the first part decodes to a header that names an algorithm and the second to an object."""
+    """Whether the first part decodes to a header that names an algorithm and the second to an object.
+
+    Objects nested more deeply than Python reads are not taken for a token's.
+    """
     try:
         header, claims = (json.loads(decoded(part)) for part in text.split(".")[:2])
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 

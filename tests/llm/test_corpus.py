@@ -241,6 +241,28 @@ def test_secrets_are_confirmed_by_structure():
     assert [kind for kind, _, _ in found] == ["assign", "access", "hex"]
 
 
+def test_any_text_is_scanned(table):
+    # made up: a token whose claims are nested too deeply to read, broken encodings and very long runs
+    part = lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    nested = f"{part('{' + chr(34) + 'alg' + chr(34) + ':' + '[' * 200_000)}.{part('{}')}.c2ln"
+    texts = [nested, "eyJ.eyJ.", "30" + "8" * 61, "30" + "82ffff" * 200_000, "A" * 3_000_001, "퟿=" * 40, "MII" + "A" * 61 + "\\n" * 9]
+    assert [kind for text in texts for kind, _, _ in secrets.find_secrets(text) if kind == "signed_token"] == []
+    assert secrets.scan_secrets(table(enumerate(texts[:4]))).count() == 4
+
+
+def test_base_secrets_equal_brute_force(table):
+    chance = random.Random(8)
+    parts = ["password", "API_KEY", "toKen", "apikey", '"', "'", " ", ":", "=", "é", "AKIA", "\n", "deadbeef", "0123456789ab", "ABCDEFGH", "s3cr/t."]
+    texts = ["".join(chance.choice(parts) for _ in range(60)) for _ in range(60)]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    for row in secrets.scan_secrets(table(enumerate(texts))).collect():
+        text = texts[row.doc_id]
+        plain = {("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) >= 12}
+        plain |= {("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18}
+        plain |= {("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16}
+        assert {(s.kind, s.start, s.end) for s in row.secrets if s.kind in ("assign", "access", "hex")} == plain
+
+
 def test_wrapped_keys_of_any_size_are_found():
     # made-up keys: the right structure around bytes that are no key
     def element(tag, content):
