@@ -4,8 +4,9 @@ Fixed rules reject texts with few words or much repetition. For the rest, each
 language and source has a centre and a scatter of its own, estimated from the
 half to three quarters of its texts that lie closest together (the minimum
 covariance determinant), so junk does not widen what counts as usual. Texts far
-from the centre by Mahalanobis distance are rejected. Small groups are judged by the
-estimate of their language, or of all texts.
+from the centre by Mahalanobis distance are rejected. Each estimate is a mean of a group's
+own and of its language's, which in turn is one with that of all texts. The more texts a
+group has, the more its own weighs.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ VECTOR = {
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.15,
 }
 CORE_SHARE, STEPS = 0.75, 3
-#: Groups with fewer texts are judged by their language's estimate, and small languages by that of all texts.
-LEAST_GROUP = 20
+#: So many texts of its own weigh as much as the estimate of the level above.
+EQUAL_TEXTS = 20
+#: Entries of a quantile sketch, whose error in rank is one in as many.
+SKETCH = 1000
+#: Largest number of estimates that is sent to every task instead of joined by a shuffle.
+BROADCAST_GROUPS = 100_000
 #: Median and rejection bound of the squared distance: chi-square with four degrees of freedom.
 USUAL_DISTANCE, LARGEST_DISTANCE = 3.357, 60.0
 
@@ -42,10 +47,12 @@ def once(table: DataFrame, name: str, value: str) -> DataFrame:
 def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
+    Texts are read whole, however long; an empty table gives an empty one.
+
     Words are runs of anything but ASCII white space. n_dup_lines counts lines that
     equal an earlier one, n_repeat_words the words inside three-word windows that occur
-    twice or more. A null or empty text has 0 of each. Input columns of these names
-    are replaced.
+    twice or more. A null or empty text has 0 of each. Input columns of these names are
+    replaced, and so may be those named _text, _words, _lines or _windows.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     table = documents.drop(*names).withColumn("_text", F.coalesce(F.col(text), F.lit("")))
@@ -90,68 +97,92 @@ def distance(size: int) -> Column:
     return sum((z * z for z in scaled[1:]), scaled[0] * scaled[0])
 
 
-def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float], few: bool = False) -> DataFrame:
-    """For each group the centre, the scatter's triangular root and the median distance of its core.
+def small(table: DataFrame) -> DataFrame:
+    """A stored table, marked to be sent to all tasks if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_GROUPS else table
+
+
+def robust_estimates(vectors: DataFrame, group: list[str], spreads: list[float]) -> DataFrame:
+    """For each group the centre (m0..), the core's covariance (c00..), its size and its median distance.
 
     Starts from medians and absolute deviations; each step keeps the texts closest to
     the last estimate and takes their mean and covariance, which can only shrink the
     covariance's determinant. What is joined to the texts has one row for each group.
     """
-    size, small = len(spreads), F.broadcast if few else lambda table: table
-    medians = vectors.groupBy(*group).agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
+    size = len(spreads)
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    middle = lambda column, share=0.5: F.percentile_approx(column, share, SKETCH)
+    medians = materialize(vectors.groupBy(*group).agg(*[middle(f"x{i}").alias(f"m{i}") for i in range(size)]))
     near = vectors.join(small(medians), group).groupBy(*group).agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(size)],
-        *[F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5).alias(f"d{i}") for i in range(size)])
-    flat = [(F.lit(0.0) if i != j else 1.4826 * F.col(f"d{i}") + spreads[i]).alias(f"l{i}{j}")
-            for i in range(size) for j in range(i + 1)]
-    estimates = near.select(*group, *[f"m{i}" for i in range(size)], *flat)
+        *[middle(F.abs(F.col(f"x{i}") - F.col(f"m{i}"))).alias(f"d{i}") for i in range(size)])
+    estimates = materialize(near.select(*group, *[f"m{i}" for i in range(size)], *[
+        (F.lit(0.0) if i != j else F.pow(1.4826 * F.col(f"d{i}"), 2)).alias(f"c{i}{j}") for i, j in pairs]))
     for _ in range(STEPS):
-        estimates = materialize(estimates)
-        far = vectors.join(small(estimates), group).withColumn("_d", distance(size)).select(
-            *group, *[f"x{i}" for i in range(size)], "_d")
-        core = far.groupBy(*group).agg(F.percentile_approx("_d", CORE_SHARE).alias("_core"))
-        inside = far.join(small(core), group).where("_d <= _core")
-        moments = inside.groupBy(*group).agg(
+        far = vectors.join(small(with_root(estimates, spreads)), group).select(
+            *group, *[f"x{i}" for i in range(size)], distance(size).alias("_d"))
+        core = materialize(far.groupBy(*group).agg(middle("_d", CORE_SHARE).alias("_core")))
+        estimates = materialize(far.join(small(core), group).where("_d <= _core").groupBy(*group).agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in range(size)],
-            *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)])
-        scatter = {(i, j): F.col(f"c{i}{j}") + (spreads[i] ** 2 if i == j else 0.0)
-                   for i in range(size) for j in range(i + 1)}
-        root = [column.alias(f"l{i}{j}") for (i, j), column in cholesky(scatter, size).items()]
-        estimates = moments.select(*group, *[f"m{i}" for i in range(size)], *root)
-    estimates = materialize(estimates)
-    usual = vectors.join(small(estimates), group).groupBy(*group).agg(
-        F.count("*").alias("_texts"), F.percentile_approx(distance(size), 0.5).alias("_usual"))
+            *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs]))
+    usual = vectors.join(small(with_root(estimates, spreads)), group).groupBy(*group).agg(
+        F.count("*").alias("texts"), middle(distance(size)).alias("usual"))
     return materialize(estimates.join(usual, group))
 
 
+def with_root(estimates: DataFrame, spreads: list[float]) -> DataFrame:
+    """Estimates with the triangular root (l00..) of their covariance, widened by the granted ``spreads``."""
+    size = len(spreads)
+    scatter = {(i, j): F.col(f"c{i}{j}") + (spreads[i] ** 2 if i == j else 0.0) for i in range(size) for j in range(i + 1)}
+    return estimates.select("*", *[column.alias(f"l{i}{j}") for (i, j), column in cholesky(scatter, size).items()])
+
+
+def usual_texts(vectors: DataFrame, spreads: list[float]) -> DataFrame:
+    """The estimate for every language and source (lang, source) of ``vectors``, each drawn to the levels above."""
+    levels = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), lang.alias("lang"), source.alias("source")) for n, (lang, source)
+                                 in enumerate([(F.lit(""), F.lit("")), (F.col("lang"), F.lit("")), (F.col("lang"), F.col("source"))])]))
+    numbers = [f"x{i}" for i in range(len(spreads))]
+    estimates = robust_estimates(vectors.select(levels.alias("_group"), *numbers).select("_group.*", *numbers),
+                                 ["level", "lang", "source"], spreads)
+    values = [c for c in estimates.columns if c[0] in "mc" or c == "usual"]
+
+    def drawn(own: DataFrame, above: DataFrame, keys: list[str]) -> DataFrame:
+        weight = F.pow("texts", 2) / (F.pow("texts", 2) + EQUAL_TEXTS**2)  # few texts can't tell their own junk
+        above = above.select(*keys, *[F.col(v).alias(f"_{v}") for v in values])
+        return own.join(above, keys).select("lang", "source", "texts", F.lit(0).alias("top"), *[
+            (weight * F.col(v) + (1 - weight) * F.col(f"_{v}")).alias(v) for v in values])
+
+    whole, languages, sources = (estimates.where(F.col("level") == n).withColumn("top", F.lit(0)) for n in range(3))
+    return materialize(drawn(sources, drawn(languages, whole, ["top"]), ["lang"]))
+
+
 def judge(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """Texts with statistics, plus base_failed, ``distance`` from their language and source, and ``kept``.
 
-    A null language or source is a value of its own. Repeated rows are judged alike.
+    ``measured`` is read twice: once for the estimates, which need only its numbers, and once for the
+    verdicts, so texts in it are neither stored nor exchanged. A null language or source is a value of its own.
+    Repeated rows are judged alike, and an empty table gives an empty one. Input columns named base_failed,
+    distance or kept are replaced; all others are kept.
     """
-    measured = materialize(measured.drop("base_failed", "distance", "kept").withColumns({
-        "_lang": F.coalesce(F.col(language).cast("string"), F.lit("")),
-        "_source": F.coalesce(F.col(source).cast("string"), F.lit("")),
-        "base_failed": F.expr(f"n_words < {FEWEST_WORDS} or n_repeat_words > {REPEATED_SHARE} * n_words"),
-        **{f"x{i}": F.expr(value).cast("double") for i, value in enumerate(VECTOR)}}))
-    size, group = len(VECTOR), ["_lang", "_source"]
-    usable = measured.where("not base_failed").select(*group, F.lit("").alias("_all"), *[f"x{i}" for i in range(size)])
-    result, enough = measured.withColumn("_all", F.lit("")), F.col("_texts") >= LEAST_GROUP
-    for level, own in enumerate((group, ["_lang"], ["_all"])):
-        estimates = robust_estimates(usable, own, list(VECTOR.values()), few=level > 0)
-        estimate = F.struct(*[c for c in estimates.columns if c not in own]).alias(f"_level{level}")
-        estimates = (estimates if own == ["_all"] else estimates.where(enough)).select(*own, estimate)
-        result = result.join(F.broadcast(estimates) if level else estimates, own, "left")
-    result = result.withColumn("_level", F.coalesce("_level0", "_level1", "_level2")).select("*", "_level.*").withColumn(
-        "distance", distance(size) * F.least(F.lit(1.0), USUAL_DISTANCE / F.greatest("_usual", F.lit(1e-9))))
+    size, own = len(VECTOR), [c for c in measured.columns if c.lower() not in ("base_failed", "distance", "kept")]
+    table = measured.select(
+        F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
+        F.coalesce(F.col(language).cast("string"), F.lit("")).alias("lang"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
+        F.expr(f"n_words < {FEWEST_WORDS} or n_repeat_words > {REPEATED_SHARE} * n_words").alias("base_failed"),
+        *[F.expr(value).cast("double").alias(f"x{i}") for i, value in enumerate(VECTOR)])
+    vectors = materialize(table.where("not base_failed").select("lang", "source", *[f"x{i}" for i in range(size)]))
+    spreads = list(VECTOR.values())
+    estimates = small(materialize(with_root(usual_texts(vectors, spreads), spreads).drop("texts", "top")))
+    scaled = distance(size) * F.least(F.lit(1.0), USUAL_DISTANCE / F.greatest("usual", F.lit(1e-9)))
+    judged = table.join(estimates, ["lang", "source"], "left").select("row", "base_failed", scaled.alias("distance"))
     kept = ~F.col("base_failed") & (F.col("distance") <= LARGEST_DISTANCE)
-    columns = [c for c in measured.columns if c not in group and c not in {f"x{i}" for i in range(size)}]
-    return result.withColumn("kept", kept).select(*columns, "distance", "kept")
+    return judged.select("row.*", "base_failed", "distance", kept.alias("kept"))
 
 
 def judged_documents(spark, tables_dir: str) -> DataFrame:
     """The statistics of every document and whether it passes the quality rules."""
     documents = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "lang", "source", "text")
-    return judge(text_statistics(documents).drop("text")).select(
+    return judge(materialize(text_statistics(documents).drop("text"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
