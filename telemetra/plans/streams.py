@@ -8,6 +8,7 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 import time
@@ -184,27 +185,30 @@ def idle_window_close(spark: SparkSession, tables_dir: str, idle_timeout_ms: int
         _wait_until_drained(query, idle_timeout_ms)
     finally:
         query.stop()
-    return spark.read.schema(IDL.ROLLUP_SCHEMA).parquet(out)
+    return spark.read.schema(IDL.CLOSED_SCHEMA).parquet(out)
 
 
-def _state_rows(progress: dict) -> int:
-    return sum(int(op.get("numRowsTotal", 0) or 0) for op in (progress.get("stateOperators") or []))
+def _wait_until_drained(query, idle_timeout_ms: int, limit_seconds: float = 3600.0) -> None:
+    """Wait until all input is read and every device's open windows have been emitted.
 
-
-def _wait_until_drained(query, idle_timeout_ms: int) -> None:
-    """Wait until all input is read and every device's open window has been emitted."""
-    while True:
+    They are once a batch without input has run that began ``idle_timeout_ms`` after the last one with input.
+    """
+    start = lambda progress: dt.datetime.fromisoformat(progress["timestamp"])
+    end, last_input = time.monotonic() + limit_seconds, None
+    while time.monotonic() < end:
         time.sleep(max(idle_timeout_ms / 4000.0, 0.25))
         if query.exception() is not None:
             raise query.exception()
         history = query.recentProgress
-        last = query.lastProgress
-        if not last or query.status.get("isDataAvailable"):
+        for progress in history:
+            if int(progress["numInputRows"]) > 0:
+                last_input = max(last_input or start(progress), start(progress))
+        if not history or int(history[-1]["numInputRows"]) > 0 or query.status.get("isDataAvailable"):
             continue
-        read_something = any(int(p.get("numInputRows", 0)) > 0 for p in history)
-        if (read_something or len(history) >= 3) and int(last.get("numInputRows", 0)) == 0 \
-                and _state_rows(last) == 0:
+        since = last_input or start(history[0])
+        if start(history[-1]) - since > dt.timedelta(milliseconds=idle_timeout_ms):
             return
+    raise TimeoutError(f"windows are still open after {limit_seconds} seconds")
 
 
 def rollup_exactly_once_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Closing a device's last window while its input is silent.
+"""Closing a device's last windows or bursts while its input is silent.
 
-A watermark only moves when data arrives, so with native windows the last
-window of a quiet device stays open until some later record shows up. Here each
-device keeps its open 5-second window in the state store, with a processing-time
-timeout: a window is emitted when a row of a later window arrives, or when the
-timeout fires because the device has been silent. Each window is emitted once.
+A watermark only moves when data arrives, so with native windows the last window of a
+quiet device stays open until some later record shows up. Here each device keeps its open
+windows in the state store, each with a deadline on the wall clock that its rows push back.
+A window is emitted once: when its deadline passes, or when the device's own records
+have moved on by more than the allowed delay. The device remembers up to where it has
+emitted, so a row that comes too late is counted and never makes a second one.
 
 The per-device state logic runs in Python through ``applyInPandasWithState``
 (Arrow batches per device and micro-batch); the decode before it stays in the JVM.
@@ -12,6 +13,7 @@ The per-device state logic runs in Python through ``applyInPandasWithState``
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -41,15 +43,19 @@ ROLLUP_SCHEMA = T.StructType([
     T.StructField("data1xdata2", T.LongType()),
 ])
 
+#: ``late_rows`` counts the device's rows that came too late since its last row here. A device that sends
+#: nothing more gets a row without a window for them.
+CLOSED_SCHEMA = T.StructType([*ROLLUP_SCHEMA, T.StructField("late_rows", T.LongType())])
+
 STATE_SCHEMA = T.StructType([
-    T.StructField("window_us", T.LongType()),
-    T.StructField("g1", T.LongType()),
-    T.StructField("g2", T.LongType()),
-    T.StructField("s1", T.LongType()),
-    T.StructField("s2", T.LongType()),
-    T.StructField("p", T.LongType()),
+    T.StructField("open", T.StringType()),  # JSON: [start, until, measures, deadline] of each open window
+    T.StructField("closed", T.LongType()),  # where the latest emitted window ends
+    T.StructField("late", T.LongType()),
 ])
 
+#: How far a device's records may be behind its latest, and how long a silent device is remembered.
+DELAY_MICROS, REMEMBERED_MS = 300_000_000, 3_600_000
+
 
 def _nmax(a, b):
     if a is None:
@@ -67,87 +73,84 @@ def _nsum(a, b):
     return a + b
 
 
-def _opt(v):
-    return None if pd.isna(v) else int(v)
-
-
-def _fold(acc: list, part: pd.DataFrame) -> list:
-    """Fold one window's rows into ``[g1, g2, s1, s2, p]``."""
+def _measures(part: pd.DataFrame) -> list:
+    """``[g1, g2, s1, s2, p]`` of some rows."""
     d1 = part["data1"].dropna().astype("int64")
     d2 = part["data2"].dropna().astype("int64")
     both = part.dropna(subset=["data1", "data2"])
     prod = both["data1"].astype("int64") * both["data2"].astype("int64")
-    return [
-        _nmax(acc[0], int(d1.max()) if len(d1) else None),
-        _nmax(acc[1], int(d2.max()) if len(d2) else None),
-        _nsum(acc[2], int(d1.sum()) if len(d1) else None),
-        _nsum(acc[3], int(d2.sum()) if len(d2) else None),
-        _nmax(acc[4], int(prod.max()) if len(prod) else None),
-    ]
-
-
-def _row(topic, window_us: int, acc: list, width: int) -> dict:
-    return {
-        "topic": topic,
-        "window_start": pd.Timestamp(window_us, unit="us", tz="UTC"),
-        "window_end": pd.Timestamp(window_us + width, unit="us", tz="UTC"),
-        "g_data1": acc[0], "g_data2": acc[1], "acc_data1": acc[2], "acc_data2": acc[3],
-        "data1xdata2": acc[4],
-    }
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    cols = [f.name for f in ROLLUP_SCHEMA.fields]
-    pdf = pd.DataFrame(rows, columns=cols)
-    for c in ("g_data1", "g_data2"):
-        pdf[c] = pdf[c].astype("Int32")
-    for c in ("acc_data1", "acc_data2", "data1xdata2"):
-        pdf[c] = pdf[c].astype("Int64")
-    return pdf
-
-
-def make_closer(width_micros: int = WINDOW_MICROS, idle_timeout_ms: int = 5_000):
+    return [int(d1.max()) if len(d1) else None, int(d2.max()) if len(d2) else None,
+            int(d1.sum()) if len(d1) else None, int(d2.sum()) if len(d2) else None, int(prod.max()) if len(prod) else None]
+
+
+def _merged(one: list, other: list) -> list:
+    return [f(a, b) for f, a, b in zip((_nmax, _nmax, _nsum, _nsum, _nmax), one, other)]
+
+
+def _pieces(rows: pd.DataFrame, width: int, gap: int | None) -> Iterator[tuple[int, int, pd.DataFrame]]:
+    """Start, last moment and rows of each window, or of each burst where a ``gap`` is given."""
+    if gap is None:
+        for start, part in rows.groupby(rows["_us"] // width * width):
+            yield int(start), int(start) + width - 1, part
+    else:
+        rows = rows.sort_values("_us")
+        for _, part in rows.groupby((rows["_us"].diff() > gap).cumsum()):
+            yield int(part["_us"].iloc[0]), int(part["_us"].iloc[-1]) + gap, part
+
+
+def make_closer(width_micros: int = WINDOW_MICROS, idle_timeout_ms: int = 5_000, gap_micros: int | None = None,
+                delay_micros: int = DELAY_MICROS, remembered_ms: int = REMEMBERED_MS):
     """The per-device state function for ``applyInPandasWithState``."""
 
     def close_windows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        topic = key[0]
-        if state.hasTimedOut:
-            window_us, *acc = state.get
-            state.remove()
-            yield _frame([_row(topic, window_us, [_opt(a) for a in acc], width_micros)])
-            return
-        open_us, acc = None, [None] * 5
-        if state.exists:
-            open_us, *saved = state.get
-            acc = [_opt(a) for a in saved]
-        # one batch's rows of a device may come in several parts, in any order
-        folded = {} if open_us is None else {open_us: acc}
-        for pdf in batches:
-            for window_us, part in pdf.groupby((pdf["_us"] // width_micros) * width_micros):
-                folded[int(window_us)] = _fold(folded.get(int(window_us), [None] * 5), part)
-        if folded:
-            open_us = max(folded)
-            acc = folded.pop(open_us)
-        emitted = [_row(topic, window_us, own, width_micros) for window_us, own in sorted(folded.items())]
-        if open_us is not None:
-            state.update((open_us, *acc))
-            state.setTimeoutDuration(idle_timeout_ms)
+        now = state.getCurrentProcessingTimeMs()
+        opened, closed, late = ([], None, 0) if not state.exists else (json.loads(state.get[0]), *state.get[1:])
+        for rows in () if state.hasTimedOut else batches:
+            for start, until, part in _pieces(rows, width_micros, gap_micros):
+                piece = [start, until, _measures(part), now + idle_timeout_ms]
+                touching = [w for w in opened if w[0] <= until and start <= w[1]]
+                if not touching and closed is not None and start <= closed:
+                    late += len(part)
+                    continue
+                for w in touching:
+                    piece[:3] = min(piece[0], w[0]), max(piece[1], w[1]), _merged(piece[2], w[2])
+                opened = [w for w in opened if w not in touching] + [piece]
+        latest = max((w[1] for w in opened), default=0)
+        done = sorted(w for w in opened if w[3] <= now or w[1] + delay_micros < latest)
+        opened = [w for w in opened if w not in done]
+        emitted = [(key[0], start, until + (gap_micros is None), *measures, 0) for start, until, measures, _ in done]
+        if done:
+            closed = max(closed if closed is not None else done[-1][1], *(w[1] for w in done))
+        elif state.hasTimedOut and not opened and late:
+            emitted = [(key[0], None, None, *[None] * 5, 0)]
+        if emitted:
+            emitted[0], late = (*emitted[0][:-1], late), 0
+        if state.hasTimedOut and not opened and not done:
+            state.remove()  # silent for so long that its windows are forgotten
+        else:
+            state.update((json.dumps(opened), closed, late))
+            state.setTimeoutDuration(max(min(w[3] for w in opened) - now, 1) if opened else remembered_ms)
         if emitted:
-            yield _frame(emitted)
+            frame = pd.DataFrame(emitted, columns=CLOSED_SCHEMA.names)
+            for name in ("window_start", "window_end"):
+                frame[name] = pd.to_datetime(frame[name].astype("Int64"), unit="us", utc=True)
+            yield frame.astype({f.name: "Int32" if f.dataType == T.IntegerType() else "Int64" for f in CLOSED_SCHEMA[3:]})
 
     return close_windows
 
 
 def idle_closing_rollup(records: DataFrame, width_micros: int = WINDOW_MICROS,
-                        idle_timeout_ms: int = 5_000, processing_time: bool = False) -> DataFrame:
-    """Per-device 5-second rollups whose last window is emitted after ``idle_timeout_ms`` of silence.
+                        idle_timeout_ms: int = 5_000, processing_time: bool = False, gap_micros: int | None = None,
+                        delay_micros: int = DELAY_MICROS) -> DataFrame:
+    """Per-device rollups of 5-second windows, each emitted once and the last after ``idle_timeout_ms`` of silence.
 
-    With ``processing_time`` rows are windowed on the time they are processed;
+    With ``gap_micros`` they are rollups of bursts, which end after a longer silence than that in the
+    records' times. With ``processing_time`` rows are windowed on the time they are processed;
     otherwise on the record time.
     """
     typed = typed_telemetry(records)
     clock = F.current_timestamp() if processing_time else F.col("ts")
     rows = typed.select("topic", "data1", "data2", F.unix_micros(clock).alias("_us"))
     return rows.groupBy("topic").applyInPandasWithState(
-        make_closer(width_micros, idle_timeout_ms), ROLLUP_SCHEMA, STATE_SCHEMA, "append",
+        make_closer(width_micros, idle_timeout_ms, gap_micros, delay_micros), CLOSED_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)

@@ -128,7 +128,7 @@ def test_idle_closing_emits_every_window_once(spark, small, tmp_path):
         _wait_until_drained(q, 1000)
     finally:
         q.stop()
-    assert rows_of(spark.table("idle_out")) == rows_of(rollups.tumbling_rollup(spark, small))
+    assert rows_of(spark.table("idle_out").drop("late_rows")) == rows_of(rollups.tumbling_rollup(spark, small))
 
 
 def test_running_count_and_bridge_stream(spark, odd, tmp_path):
