@@ -29,7 +29,7 @@ from telemetra.sources.files import table_path
 #: Bytes of context. A context and its next byte fill a positive 64-bit number up to 6.
 ORDER = 5
 #: Text that is scored at once, and distinct codes that a task counts before it hands them on.
-BLOCK_BYTES, COUNTED_CODES = 32 << 20, 4_000_000
+BLOCK_BYTES, COUNTED_CODES = 32 << 20, 2_500_000
 ROWS = 100_000
 BASE = 0xD6E8FEB86659FD93
 SPACE, END = 0x20, 0x0A
@@ -63,6 +63,7 @@ class Symbols:
         stop = np.cumsum(size)
         stream = np.insert(letters[kept], np.repeat(stop, pad), END)
         stream = np.concatenate([np.full(pad, END, np.uint8), stream])
+        del letters, visible, kept, until  # each of these is as long as the texts, or eight times
 
         grams = stream[pad:].astype(np.int64)
         for n in range(1, order + 1):
@@ -71,7 +72,8 @@ class Symbols:
         scored = np.ones(len(grams), bool)
         for n in range(1, pad):
             scored[ends + n] = False
-        self.grams, self.gram_text = grams[scored], np.repeat(np.arange(count), size + 1)
+        self.grams, self.gram_text = grams[scored], np.repeat(np.arange(count, dtype=np.int32), size + 1)
+        del grams, scored
 
         inside = (stream != SPACE) & (stream != END)
         edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -105,8 +107,9 @@ class Answers:
     STEP = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, codes: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(62 - max(len(codes), 1).bit_length())
-        self.codes, self.values = np.zeros((2, 4 << max(len(codes), 1).bit_length()), np.int64)
+        bits = max(len(codes), 1).bit_length() + 1  # two to four places for each code
+        self.shift = np.uint64(64 - bits)
+        self.codes, self.values = np.zeros((2, 1 << bits), np.int64)
         self.values = self.values.view(np.float64)
         place = self.place(codes)
         self.codes[place], self.values[place] = codes, values
@@ -142,9 +145,10 @@ def counted(texts: DataFrame, order: int) -> DataFrame:
                     found, other = distinct(own[learnt]), distinct(own[~learnt])[0]
                     codes += [found[0], other]
                     counts += [found[1], np.zeros(len(other), np.int64)]
+                del symbols
                 if sum(map(len, codes)) > COUNTED_CODES:
                     codes, counts = ([part] for part in merged(codes, counts))
-                    if len(codes[0]) > COUNTED_CODES // 2:
+                    if len(codes[0]) > 0.7 * COUNTED_CODES:
                         yield from slices(code=codes.pop(), n=counts.pop())
                         codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         codes, counts = merged(codes, counts)
@@ -226,6 +230,8 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
             for _, data, bounds in text_blocks(batch.column(0)):
                 symbols = Symbols(data, bounds, order)
                 codes += [distinct(symbols.grams)[0], distinct(symbols.tokens)[0]]
+                if len(codes) > 8:
+                    codes = [distinct(np.concatenate(codes))[0]]
         codes = distinct(np.concatenate(codes))[0]
         return pa.table({"block": np.full(len(codes), block["block"][0].as_py()), "code": codes})
 
