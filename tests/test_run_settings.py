@@ -33,4 +33,4 @@ def test_bridge_forwards_or_quarantines_each_message_once_across_a_restart(spark
                 query.stop()
     want = B.bridge_records(landed, s.sub_topics).select("kafka_topic", "key", "value")
     assert rows_of(read_routed(spark, f"{s.output}/records")) == rows_of(want)
-    assert rows_of(spark.read.parquet(f"{s.output}/quarantine")) == rows_of(B.rejects(landed))
+    assert rows_of(spark.read.parquet(f"{s.output}/quarantine")) == rows_of(B.rejects(B.subscribed(landed, s.sub_topics)))
