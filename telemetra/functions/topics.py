@@ -107,3 +107,25 @@ def matches_any(topic, filters: list[str]) -> Column:
         return F.lit(False)
     combined = "|".join("(?:" + r[len("(?s)"):] + ")" for r in regexes)
     return F.coalesce(_col(topic).rlike("(?s)" + combined), F.lit(False))
+
+
+def filter_shape(mqtt_filter) -> Column:
+    """Where a filter has wildcards: a character per level, ``=`` for a literal one. NULL for malformed filters.
+
+    ``data/+/line-1/#`` has the shape ``=+=#``.
+    """
+    shape = F.array_join(F.transform(levels(mqtt_filter), lambda level: F.when(level.isin("+", "#"), level)
+                                     .when(~level.rlike("[+#]"), "=").otherwise("!")), "")
+    return F.when(shape.rlike("^[=+]*#?$"), shape)
+
+
+def literal_levels(path_levels: Column, shape: str) -> Column:
+    """The levels, joined by '/', that a filter of this shape compares literally."""
+    return F.concat_ws("/", F.array([path_levels[i] for i, kind in enumerate(shape) if kind == "="])
+                       if "=" in shape else F.lit(""))
+
+
+def fits_shape(topic, shape: str) -> Column:
+    """True where a path has as many levels as filters of this shape match, and no ``$`` under a leading wildcard."""
+    wanted = depth(topic) >= len(shape) - 1 if shape.endswith("#") else depth(topic) == len(shape)
+    return wanted if shape.startswith("=") else wanted & ~_col(topic).startswith("$")

@@ -21,11 +21,9 @@ from telemetra.functions import payloads as P
 from telemetra.functions import topics as TP
 from telemetra.operators.rows import select_where
 
-# A subscription list is configuration; lists larger than this are refused
-# rather than compiled into an oversized plan.
+# One bridge's own subscription is configuration, compiled into a single pattern;
+# a longer one is refused. Matching against a table of lists has no such limit.
 MAX_FILTERS = 100_000
-# Lists matched per pass over the messages when tagging rows with list ids.
-LISTS_PER_PASS = 64
 
 
 def load_filter_lists(sub_lists: DataFrame, list_ids: list[int] | None = None,
@@ -52,30 +50,35 @@ def subscribed(landed: DataFrame, filters: list[str]) -> DataFrame:
     return landed.where(TP.matches_any("topic", filters))
 
 
-def tag_with_lists(landed: DataFrame, lists: dict[int, list[str]],
-                   columns: list[str] | None = None) -> DataFrame:
-    """One row per (list, landed row) where the row's path matches the list.
+def tag_with_lists(landed: DataFrame, sub_lists: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (list, landed row) where the row's path matches a filter of the list.
 
-    Each pass compiles up to ``LISTS_PER_PASS`` lists into one projection and
-    explodes the ids of the lists that match; passes are unioned.
+    Filters with wildcards at the same levels have one shape. A path can match a filter
+    only if both agree at the levels that are literal in its shape, so all filters of all
+    lists are found by one equality join, on the distinct paths. The few shapes that occur
+    become the join's keys; the number of lists and filters doesn't change the plan.
     """
     columns = columns or landed.columns
-    items = sorted(lists.items())
-    passes = []
-    for start in range(0, max(len(items), 1), LISTS_PER_PASS):
-        chunk = items[start:start + LISTS_PER_PASS]
-        if not chunk:
-            break
-        ids = F.array(*[F.when(TP.matches_any("topic", flt), F.lit(lid).cast("long"))
-                        for lid, flt in chunk])
-        passes.append(landed.select(F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("list_id"),
-                                    *columns))
-    if not passes:
+    item = F.explode(F.split("sub_topics", ",", -1)).alias("_filter")
+    filters = (sub_lists.select(F.col("list_id").cast("long").alias("list_id"), item)
+               .select("list_id", F.trim("_filter").alias("_filter")).where("_filter != ''").distinct()
+               .withColumn("_shape", TP.filter_shape("_filter")).where(F.col("_shape").isNotNull()))
+    shapes = sorted(row[0] for row in filters.select("_shape").distinct().collect())
+    if not shapes:
         return landed.select(F.lit(None).cast("long").alias("list_id"), *columns).where(F.lit(False))
-    out = passes[0]
-    for p in passes[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def keys(path: str, fits) -> F.Column:
+        """The key under each shape that ``fits``."""
+        parts = TP.levels(path)
+        return F.explode(F.filter(F.array([
+            F.when(fits(shape), F.struct(F.lit(shape).alias("shape"), TP.literal_levels(parts, shape).alias("levels")))
+            for shape in shapes]), lambda key: key.isNotNull())).alias("_key")
+
+    wanted = filters.select("list_id", keys("_filter", lambda shape: F.col("_shape") == shape))
+    paths = landed.select("topic").distinct().select("topic", keys("topic", lambda shape: TP.fits_shape("topic", shape)))
+    matches = paths.join(wanted, "_key").select("list_id", "topic").distinct()
+    return landed.select(*columns, F.col("topic").alias("_path")).join(
+        matches.withColumnRenamed("topic", "_path"), "_path").select("list_id", *columns)
 
 
 def depth_guard(landed: DataFrame, min_levels: int = TP.ROUTE_DEPTH) -> DataFrame:

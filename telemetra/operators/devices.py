@@ -15,7 +15,7 @@ from telemetra.functions import payloads as P
 from telemetra.functions import topics as TP
 from telemetra.functions.timefmt import utc_hour
 from telemetra.operators.rows import select_where
-from telemetra.operators.sequences import (TEN_MINUTES_MICROS, assign_sessions, with_previous,
+from telemetra.operators.sequences import (TEN_MINUTES_MICROS, session_aggregates, with_previous,
                                            with_running_max_before)
 
 DEVICE_KINDS = ["data", "status", "alarm"]  # first levels that belong to a device
@@ -92,15 +92,21 @@ def alarm_context(landed: DataFrame, chunk_micros: int = TEN_MINUTES_MICROS) ->
 
 def silence_gaps(landed: DataFrame, min_gap_seconds: int = 60,
                  chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
-    """Periods longer than ``min_gap_seconds`` in which a device sent nothing."""
-    rows = (landed.where(TP.first_level("topic").isin(DEVICE_KINDS))
-            .select(TP.device_of("topic").alias("device"), "arrived_at",
-                    F.unix_micros("arrived_at").alias("_us")))
-    linked = with_previous(rows, ["device"], ["_us"], ["arrived_at"], chunk_micros)
-    gap_us = F.col("_us") - F.col("prev._us")
-    return (linked.where(gap_us > min_gap_seconds * 1_000_000)
-            .select("device", F.col("prev.arrived_at").alias("gap_start"),
-                    F.col("arrived_at").alias("gap_end"),
+    """Periods longer than ``min_gap_seconds`` in which a device sent nothing.
+
+    No such period lies within a stretch of that length in which messages arrived, so
+    only each stretch's first and last arrival are put in order.
+    """
+    least = min_gap_seconds * 1_000_000
+    us = F.unix_micros("arrived_at")
+    rows = (landed.where(TP.first_level("topic").isin(DEVICE_KINDS) & F.col("arrived_at").isNotNull())
+            .groupBy(TP.device_of("topic").alias("device"), F.floor(us / max(least, 1)).alias("_stretch"))
+            .agg(F.min(us).alias("_first"), F.max(us).alias("_last")).drop("_stretch"))
+    linked = with_previous(rows, ["device"], ["_first"], ["_last"], chunk_micros)
+    gap_us = F.col("_first") - F.col("prev._last")
+    return (linked.where(gap_us > least)
+            .select("device", F.timestamp_micros("prev._last").alias("gap_start"),
+                    F.timestamp_micros("_first").alias("gap_end"),
                     F.floor(gap_us / 1000).cast("long").alias("gap_ms")))
 
 
@@ -119,10 +125,9 @@ def session_stats(telemetry: DataFrame, gap_seconds: float = 1.0,
                   chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
     """Per device: number of bursts, rows, largest burst and longest burst span."""
     gap_us = int(round(gap_seconds * 1_000_000))
-    s = assign_sessions(telemetry.select("topic", "ts"), "topic", "ts", gap_us, chunk_micros)
-    per_session = s.groupBy("topic", "session_start").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("ts").alias("_last"))
-    span_ms = F.floor((F.unix_micros("_last") - F.unix_micros("session_start")) / 1000)
+    per_session = session_aggregates(telemetry, "topic", "ts", gap_us, [F.count(F.lit(1)).alias("_rows")],
+                                     [F.sum("_rows").alias("_rows")], chunk_micros)
+    span_ms = F.floor((F.unix_micros("session_last") - F.unix_micros("session_start")) / 1000)
     return per_session.groupBy("topic").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("_rows").alias("rows"),
         F.max("_rows").alias("max_rows"), F.max(span_ms).cast("long").alias("max_span_ms"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.operators.sequences import TEN_MINUTES_MICROS, session_aggregates
+
 ROLLUP_COLUMNS = ["topic", "window_start", "window_end", "g_data1", "g_data2",
                   "acc_data1", "acc_data2", "data1xdata2"]
 TUMBLING_SIZE = "5 seconds"  # window size of the rollup jobs
@@ -66,22 +68,19 @@ def session_rollup_native(telemetry: DataFrame, gap: str = "1 second", time_col:
 
 
 def session_rollup(telemetry: DataFrame, gap_seconds: float = 1.0, time_col: str = "ts",
-                   key: str = "topic", chunk_micros: int | None = None) -> DataFrame:
+                   key: str = "topic", chunk_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
     """Per-device bursts ended by more than ``gap_seconds`` of silence (batch form).
 
     ``window_start`` is the first row's time, ``window_end`` the last row's plus
-    the gap. Sessions are assigned with the chunked, skew-safe
-    :func:`telemetra.operators.sequences.assign_sessions`, then aggregated with
-    a partial aggregate per session.
+    the gap. Rows are aggregated before they are shuffled, see
+    :func:`telemetra.operators.sequences.session_aggregates`.
     """
-    from telemetra.operators.sequences import TEN_MINUTES_MICROS, assign_sessions
-
     gap_us = int(round(gap_seconds * 1_000_000))
-    narrow = telemetry.select(key, time_col, "data1", "data2")
-    sessions = assign_sessions(narrow, key, time_col, gap_us, chunk_micros or TEN_MINUTES_MICROS)
-    grouped = sessions.groupBy(key, "session_start").agg(
-        *rollup_measures(), F.max(time_col).alias("_last"))
-    return grouped.select(
+    merged = [F.max("g_data1").alias("g_data1"), F.max("g_data2").alias("g_data2"),
+              F.sum("acc_data1").alias("acc_data1"), F.sum("acc_data2").alias("acc_data2"),
+              F.max("data1xdata2").alias("data1xdata2")]
+    sessions = session_aggregates(telemetry, key, time_col, gap_us, rollup_measures(), merged, chunk_micros)
+    return sessions.select(
         F.col(key).alias("topic"), F.col("session_start").alias("window_start"),
-        F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_us)).alias("window_end"),
+        F.timestamp_micros(F.unix_micros("session_last") + F.lit(gap_us)).alias("window_end"),
         "g_data1", "g_data2", "acc_data1", "acc_data2", "data1xdata2")

@@ -37,8 +37,8 @@ def landed_message_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every subscription list, the landed rows whose path matches one of its filters."""
-    lists = B.load_filter_lists(read_table(spark, tables_dir, "sub_lists"))
-    return B.tag_with_lists(_landed(spark, tables_dir), lists, ["landing_seq", "topic"])
+    return B.tag_with_lists(_landed(spark, tables_dir), read_table(spark, tables_dir, "sub_lists"),
+                            ["landing_seq", "topic"])
 
 
 def topic_depth_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,17 +189,23 @@ def test_envelope_golden_cases(spark):
             assert len(names) == len(set(names)), text
 
 
-def test_many_lists_are_matched_in_several_passes(spark):
+def test_lists_are_matched_by_the_shapes_of_their_filters(spark):
     from collections import Counter as C
 
-    from telemetra.operators.bridge import LISTS_PER_PASS, tag_with_lists
-
-    # Made-up filter lists, more than one pass holds, over made-up paths.
-    lists = {i: [f"data/site-{i % 7}/#", "alarm/+"] if i % 2 else [f"status/site-{i % 5}/+"]
-             for i in range(LISTS_PER_PASS + 9)}
-    paths = ["data/site-3/line/dev", "alarm/x", "status/site-2/dev", "status/site-2/dev/extra", "$SYS/a"]
-    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "landing_seq long, topic string")
-    got = C(tuple(r) for r in tag_with_lists(df, lists, ["landing_seq", "topic"]).collect())
+    from telemetra.operators.bridge import tag_with_lists
+
+    # Made-up filter lists, some malformed, over made-up paths, one of them landed twice.
+    lists = {i: [f"data/site-{i % 7}/#", "alarm/+"] if i % 2 else [f"status/site-{i % 5}/+"] for i in range(73)}
+    odd = ["#", "+", "+/#", "/#", "/+", "+/+", "a/#", "a/+/c", "a//c", "a/b#", "a/#/c", "a+/b", "$SYS/#", "$SYS/+", "/",
+           "+/b/+", "a/b/c,+/b/c, a/+/#", "A/b/c", "=/b", "a\nb/+"]
+    lists |= {100 + i: text.split(",") for i, text in enumerate(odd)}
+    paths = ["data/site-3/line/dev", "alarm/x", "status/site-2/dev", "status/site-2/dev/extra", "$SYS/a", "$SYS", "", "/",
+             "a", "a/", "a/b", "a/b/c", "a//c", "/b", "b/b/b", "A/b/c", "=/b", "a\nb/c", "a/b/c", "a/x/c/d"]
+    df = spark.createDataFrame([*enumerate(paths), (99, None)], "landing_seq long, topic string")
+    table = spark.createDataFrame([(lid, ",".join(flt)) for lid, flt in lists.items()] + [(7, None), (8, " , ")],
+                                  "list_id long, sub_topics string")
+    got = C(tuple(r) for r in tag_with_lists(df, table, ["landing_seq", "topic"]).collect())
     want = C((lid, i, p) for lid, flt in lists.items() for i, p in enumerate(paths)
-             if any(brute.mqtt_match(f, p) for f in flt))
+             if any(brute.mqtt_match(f.strip(" "), p) for f in flt))
     assert got == want
+    assert tag_with_lists(df, table.where("false")).columns == ["list_id", "landing_seq", "topic"]

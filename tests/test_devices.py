@@ -10,6 +10,7 @@ import brute
 import pytest
 from compare import rows_of
 
+from telemetra.operators import devices as device_operators
 from telemetra.operators import sequences
 from telemetra.operators.anomaly import flag_unusual
 from telemetra.plans import devices
@@ -135,6 +136,34 @@ def test_previous_row_across_many_chunks(spark):
             seen = v if seen is None else max(seen, v)
 
 
+def test_rows_of_one_burst_are_ordered_in_many_pieces(spark):
+    # Made-up burst: most rows of one key within one chunk, some at the same instant; and a quiet key.
+    rows = [("hot", 1000 + i // 3, i, i % 17) for i in range(900)] + [("quiet", 5, 1, 1), ("quiet", 1100, 2, 2)]
+    df = spark.createDataFrame(rows, "k string, t long, n long, v long")
+    chunks = sequences._chunked(df, ["k"], "t", 10**6, least_rows=50).groupBy("k", sequences.CHUNK).count().collect()
+    assert max(r["count"] for r in chunks) <= 2 * len(rows) / 8
+    got = {(r["k"], r["n"]): r["prev"] and (r["prev"]["t"], r["prev"]["n"], r["prev"]["v"])
+           for r in sequences.with_previous(df, ["k"], ["t", "n"], ["v"], 10**6, least_rows=50).collect()}
+    want = {}
+    for key in ("hot", "quiet"):
+        ordered = sorted(r[1:] for r in rows if r[0] == key)
+        want.update({(key, row[1]): before for before, row in zip([None, *ordered], ordered)})
+    assert got == want
+
+
+def test_silences_and_sessions_of_any_length(spark):
+    # Made-up arrivals around the edges of stretches.
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    seconds = [0, 1, 59.5, 60, 120, 180.000001, 181, 300, 300, 361, 1000]
+    df = spark.createDataFrame([(i, "data/a/b", base + dt.timedelta(seconds=s)) for i, s in enumerate(seconds)],
+                               "landing_seq long, topic string, arrived_at timestamp")
+    for least in (0, 1, 60, 100):
+        want = Counter(int((b - a) * 1000 + 1e-6) for a, b in zip(seconds, seconds[1:]) if round(b - a, 6) > least)
+        assert Counter(r["gap_ms"] for r in device_operators.silence_gaps(df, least).collect()) == want
+        stats = device_operators.session_stats(df.withColumnRenamed("arrived_at", "ts"), least).collect()
+        assert [(r["sessions"], r["rows"]) for r in stats] == [(sum(want.values()) + 1, len(seconds))]
+
+
 def test_anomaly_profile_finds_injected_outliers(spark):
     # Made-up readings: steady noise per device with a few planted spikes.
     base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
