@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from telemetra.operators import bridge as B
 from telemetra.operators.offsets import latest_commits
 from telemetra.operators.telemetry import typed_telemetry
+from telemetra.operators.windows import TUMBLING_SIZE
 from telemetra.plans.bridge import DEFAULT_LIST_ID
 from telemetra.session import new_work_dir
 from telemetra.sinks.console import start_callback, start_console
@@ -150,13 +151,15 @@ def processing_time_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def processing_time_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 5-second rollup windowed on processing time, run as a stream (update mode)."""
-    out = new_work_dir(spark, "ptime_out")
-    rollup = SR.processing_time_rollup(table_stream(spark, tables_dir, "broker_records"))
-    query = start_callback(rollup, _batch_writer(out), new_work_dir(spark, "ptime_ckpt"),
-                           output_mode="update", trigger={"availableNow": True})
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    """The 5-second rollup windowed on the time at which each record arrived; each window is emitted once."""
+    folder = new_work_dir(spark, "arrival_stream")
+    output, checkpoint, ends = (os.path.join(folder, name) for name in ("output", "checkpoint", "ends"))
+    rollup = SR.arrival_time_rollup(table_stream(spark, tables_dir, "broker_records"), SR.end_stream(spark, ends))
+    SR.write_parquet(rollup, output, checkpoint).awaitTermination()
+    SR.announce_end(SR.timed_by_arrival(read_table(spark, tables_dir, "broker_records")), ends, SR.ARRIVAL_DELAY,
+                    TUMBLING_SIZE)
+    SR.write_parquet(rollup, output, checkpoint).awaitTermination()
+    return spark.read.schema(rollup.schema).parquet(output)
 
 
 def watermarked_tumbling_rollup(spark: SparkSession, tables_dir: str, delay: str = SR.DEFAULT_DELAY) -> DataFrame:

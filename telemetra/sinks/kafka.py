@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.functions.encode import encode_json
+from telemetra.functions.encode import encode_json, json_options
 
 # Columns of the Kafka result table the maxima rollup is published as.
 ROLLUP_KAFKA_SCHEMA = T.StructType([
@@ -38,6 +38,12 @@ def rollup_kafka_records(conformed: DataFrame, topic: str) -> DataFrame:
     return conformed.select(F.lit(topic).alias("kafka_topic"), encode_json(cols).alias("value"))
 
 
+def read_rollup_records(records: DataFrame) -> DataFrame:
+    """The rollup rows in records (``value``) that :func:`rollup_kafka_records` made."""
+    row = F.from_json(F.col("value").cast("string"), ROLLUP_KAFKA_SCHEMA, json_options(millis=False))
+    return records.select(row.alias("row")).select("row.*")
+
+
 def routed_frame(records: DataFrame) -> DataFrame:
     """``kafka_topic, key, value`` records as the Kafka sink's ``topic, key, value``."""
     return records.select(F.col("kafka_topic").alias("topic"), "key", "value")

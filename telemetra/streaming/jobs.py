@@ -9,7 +9,11 @@ state, so a restarted job resumes without losing or repeating windows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.functions.encode import conform
@@ -20,6 +24,7 @@ from telemetra.operators.telemetry import typed_telemetry
 from telemetra.sinks import jdbc
 from telemetra.sinks import kafka as K
 from telemetra.sinks.console import start_callback, start_console
+from telemetra.sources.kafka import kafka_reader_options, read_kafka
 from telemetra.streaming import rollups as SR
 
 
@@ -32,6 +37,18 @@ def start_inspection(records: DataFrame, checkpoint: str, limit: int = 100,
     return start_console(shown, checkpoint, trigger=trigger)
 
 
+def start_merged_inspection(first: DataFrame, second: DataFrame, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Typed telemetry of two streams on one console.
+
+    Each stream keeps its own position in the checkpoint, so after a stop both go on where they were.
+    """
+    typed = [typed_telemetry(records) for records in (first, second)]
+    for rows in typed:
+        rows.printSchema()
+    return start_console(TB.union_all(*typed), checkpoint, trigger=trigger)
+
+
 def start_rollup_console(records: DataFrame, checkpoint: str, sessions: bool = False,
                          delay: str = SR.DEFAULT_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """The 5-second (or 1-second-gap session) rollup printed as windows close."""
@@ -39,13 +56,48 @@ def start_rollup_console(records: DataFrame, checkpoint: str, sessions: bool = F
     return start_console(rollup, checkpoint, trigger=trigger)
 
 
+def unpublished_only(write: Callable[[DataFrame, int], None],
+                     published: Callable[[dt.datetime], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A per-batch callback that writes windows, but none that a run before this one has already written.
+
+    Only the first batch of a run can have been written before, in whole or in part: by a
+    run that stopped before it noted the batch as done. Its windows are looked up in
+    ``published(since)``, what was published from the earliest of these windows on.
+    """
+    first = True
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        nonlocal first
+        since = batch.agg(F.min("window_start")).first()[0] if first else None
+        if since is not None:
+            done = published(since).select(F.col("topic").alias("_topic"), F.col("window_start").alias("_start"))
+            batch = batch.join(done, F.col("topic").eqNullSafe(F.col("_topic")) & (F.col("window_start") == F.col("_start")),
+                               "left_anti")
+        write(batch, batch_id)
+        first = False
+
+    return publish
+
+
 def start_rollup_to_kafka(records: DataFrame, bootstrap_servers: str, checkpoint: str,
                           topic: str = "kafka_data", delay: str = SR.DEFAULT_DELAY,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Per-device 5-second maxima as unkeyed JSON records on ``topic``."""
-    maxima = SR.event_time_rollup(records, delay, measures=windows.maxima_measures())
-    values = K.rollup_kafka_records(conform(maxima, K.ROLLUP_KAFKA_SCHEMA), topic).select("value")
-    return K.start_stream(values, K.producer_options(bootstrap_servers), checkpoint, topic=topic, trigger=trigger)
+    """Per-device 5-second maxima as unkeyed JSON records on ``topic``, each window once.
+
+    After a restart the end of ``topic`` is read, see :func:`unpublished_only`. No window is
+    published before it has begun, so the records since then hold all that matter.
+    """
+    maxima = conform(SR.event_time_rollup(records, delay, measures=windows.maxima_measures()), K.ROLLUP_KAFKA_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        K.write_batch(K.rollup_kafka_records(batch, topic).select("value"), K.producer_options(bootstrap_servers), topic)
+
+    def published(since: dt.datetime) -> DataFrame:
+        options = kafka_reader_options(bootstrap_servers, topics=[topic], starting_offsets="earliest") | {
+            "startingTimestamp": str(int(since.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+        return K.read_rollup_records(read_kafka(records.sparkSession, options, streaming=False))
+
+    return start_callback(maxima, unpublished_only(write, published), checkpoint, trigger=trigger)
 
 
 def start_rollup_to_database(records: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -21,6 +21,9 @@ from telemetra.operators.telemetry import typed_telemetry
 
 DEFAULT_DELAY = "5 minutes"  # how late a record may be and still count; landing takes up to this long
 
+#: How far the arrivals that one batch reads may lie behind those of an earlier batch.
+ARRIVAL_DELAY = "1 minute"
+
 
 def event_time_rollup(records: DataFrame, delay: str = DEFAULT_DELAY,
                       size: str = windows.TUMBLING_SIZE, measures=None) -> DataFrame:
@@ -36,13 +39,18 @@ def session_rollup_stream(records: DataFrame, delay: str = DEFAULT_DELAY, gap: s
     A watermark follows the records, so the last bursts stay open while none arrive. ``ends``,
     a stream of times (``ts``) by which all input had arrived, moves it on: see :func:`announce_end`.
     """
-    typed = typed_telemetry(records)
     if ends is None:
-        return windows.session_rollup_native(typed.withWatermark("ts", delay), gap=gap)
+        return windows.session_rollup_native(typed_telemetry(records).withWatermark("ts", delay), gap=gap)
+    return _closing_rollup(records, ends, delay, F.session_window("ts", gap))
+
+
+def _closing_rollup(records: DataFrame, ends: DataFrame, delay: str, window: Column) -> DataFrame:
+    """Rollups over windows that also close once the end of the input is announced in ``ends``."""
     marks = ends.select("ts").withColumn("_end", F.lit(True))
-    rows = typed.withColumn("_end", F.lit(False)).unionByName(marks, allowMissingColumns=True).withWatermark("ts", delay)
+    typed = typed_telemetry(records).withColumn("_end", F.lit(False))
+    rows = typed.unionByName(marks, allowMissingColumns=True).withWatermark("ts", delay)
     # A filter on an aggregate stays above the watermark, which has to see the marks.
-    grouped = rows.groupBy("topic", "_end", F.session_window("ts", gap).alias("_w")).agg(
+    grouped = rows.groupBy("topic", "_end", window.alias("_w")).agg(
         *windows.rollup_measures(), F.bool_or("_end").alias("_mark"))
     return grouped.where("not _mark").select(
         "topic", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
@@ -103,10 +111,22 @@ def with_processing_time(typed: DataFrame, column: str = "processed_at") -> Data
     return typed.withColumn(column, F.current_timestamp())
 
 
-def processing_time_rollup(records: DataFrame, size: str = windows.TUMBLING_SIZE) -> DataFrame:
-    """The rollup windowed on processing time (update mode: windows refresh per batch)."""
-    typed = with_processing_time(typed_telemetry(records), "ts")
-    return windows.tumbling_rollup(typed, size=size)
+def timed_by_arrival(records: DataFrame) -> DataFrame:
+    """Records read from files, with the time at which their file arrived as their ``timestamp``.
+
+    Each record keeps its arrival time however batches are cut or repeated, unlike the clock of the
+    batch. Kafka does the same for topics with ``message.timestamp.type=LogAppendTime``.
+    """
+    return records.withColumn("timestamp", F.col("_metadata.file_modification_time"))
+
+
+def arrival_time_rollup(records: DataFrame, ends: DataFrame, delay: str = ARRIVAL_DELAY,
+                        size: str = windows.TUMBLING_SIZE) -> DataFrame:
+    """The rollup on the arrival times of :func:`timed_by_arrival`; each window is emitted once.
+
+    ``ends`` closes the last windows, see :func:`announce_end`.
+    """
+    return _closing_rollup(timed_by_arrival(records), ends, delay, F.window("ts", size))
 
 
 def write_parquet(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",

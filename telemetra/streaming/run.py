@@ -2,13 +2,14 @@
 
     python -m telemetra.streaming.run <job>
 
-Jobs: ``bridge``, ``inspect``, ``tumbling``, ``sessions``, ``rollup_to_kafka``,
+Jobs: ``bridge``, ``inspect``, ``inspect_merged``, ``tumbling``, ``sessions``, ``rollup_to_kafka``,
 ``rollup_to_database``, ``telemetry_table``.
 
 Settings (environment variables):
 
 * ``TELEMETRA_KAFKA_SERVERS`` - Kafka bootstrap servers (jobs reading or writing Kafka)
 * ``TELEMETRA_TOPICS`` - comma-separated Kafka topics to read (default: pattern ``k_data.*``)
+* ``TELEMETRA_MORE_TOPICS`` - the second set of topics that ``inspect_merged`` shows
 * ``TELEMETRA_LANDED_PATH`` - folder of landed device messages (the bridge's input)
 * ``TELEMETRA_SUB_TOPICS`` - comma-separated MQTT filters for the bridge (default ``#``)
 * ``TELEMETRA_OUTPUT`` - output folder for file sinks
@@ -31,6 +32,7 @@ from pyspark.sql import SparkSession
 class Settings:
     kafka_servers: str | None = None
     topics: list[str] | None = None
+    more_topics: list[str] | None = None
     landed_path: str | None = None
     sub_topics: list[str] = field(default_factory=lambda: ["#"])
     output: str | None = None
@@ -51,11 +53,14 @@ class Settings:
             value = env.get(f"TELEMETRA_{name}")
             return value if value else None
 
-        topics = get("TOPICS")
+        def names(name):
+            return [t.strip() for t in (get(name) or "").split(",") if t.strip()] or None
+
         subs = get("SUB_TOPICS")
         return cls(
             kafka_servers=get("KAFKA_SERVERS"),
-            topics=[t.strip() for t in topics.split(",") if t.strip()] if topics else None,
+            topics=names("TOPICS"),
+            more_topics=names("MORE_TOPICS"),
             landed_path=get("LANDED_PATH"),
             sub_topics=split_filter_list(subs) if subs else ["#"],
             output=get("OUTPUT"),
@@ -74,11 +79,11 @@ def _require(value, name):
     return value
 
 
-def _records(spark: SparkSession, s: Settings):
+def _records(spark: SparkSession, s: Settings, topics: list[str] | None):
     from telemetra.sources.kafka import kafka_reader_options, read_kafka
 
     servers = _require(s.kafka_servers, "KAFKA_SERVERS")
-    opts = kafka_reader_options(servers, topics=s.topics, pattern=None if s.topics else "k_data.*")
+    opts = kafka_reader_options(servers, topics=topics, pattern=None if topics else "k_data.*")
     return read_kafka(spark, opts, streaming=True)
 
 
@@ -98,9 +103,12 @@ def start(job: str, spark: SparkSession, s: Settings):
             return bridge.start_to_kafka(landed, s.sub_topics, s.kafka_servers, records, every_second), rejects
         return bridge.start_to_folders(landed, s.sub_topics, os.path.join(output, "records"), records,
                                        every_second), rejects
-    records = _records(spark, s)
+    records = _records(spark, s, s.topics)
     if job == "inspect":
         return jobs.start_inspection(records, ckpt)
+    if job == "inspect_merged":
+        more = _records(spark, s, _require(s.more_topics, "MORE_TOPICS"))
+        return jobs.start_merged_inspection(records, more, ckpt)
     if job in ("tumbling", "sessions"):
         return jobs.start_rollup_console(records, ckpt, sessions=job == "sessions", delay=s.watermark)
     if job == "rollup_to_kafka":
