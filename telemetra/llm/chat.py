@@ -11,13 +11,18 @@ A turn is written as ``<|turn|>role<|says|>text<|end|>``. Control strings begin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.quality import once
 
-#: Tokens of a window's own turns, and of the turns repeated before them.
+#: Tokens of a window's own turns and its system turn, and of the turns repeated before them.
 SPAN_TOKENS, HISTORY_TOKENS = 1536, 384
+#: Where byte-level tokenizers split a text; no token reaches over such a place.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
 
@@ -30,18 +35,39 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
-def token_estimate(text: Column) -> Column:
-    """About how many tokens a byte-level tokenizer makes of a text: one for every three bytes."""
-    return F.ceil(F.octet_length(text) / 3)
+def single_tokens(spark: SparkSession, vocabulary: str) -> DataFrame:
+    """The runs of ASCII letters, some after a space, that a byte-level vocabulary (a tokenizer file's JSON) has whole."""
+    ids = json.loads(vocabulary)["model"]["vocab"]
+    words = [word.replace("\u0120", " ") for word in ids if re.fullmatch("\u0120?[A-Za-z]{2,}", word)]
+    return spark.createDataFrame([(word,) for word in words], "word string")
+
 
+def with_tokens(turns: DataFrame, line: str, words: DataFrame | None) -> DataFrame:
+    """``turns`` with ``_tokens``: how many tokens a byte-level tokenizer makes of a line, or more, never fewer.
 
-def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS,
-                         history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+    Each of ``words`` is one token where the tokenizer splits it off; every other byte counts as one.
+    """
+    bytes_in = F.octet_length(line).cast("long")
+    if words is None:
+        return turns.withColumn("_tokens", bytes_in)
+    turns = turns.withColumn("_row", F.monotonically_increasing_id())
+    found = turns.select("_row", F.explode(F.regexp_extract_all(line, F.lit(WORDS), F.lit(0))).alias("word"))
+    saved = (found.join(F.broadcast(words), "word").groupBy("_row")
+             .agg(F.sum(F.length("word") - 1).alias("_saved")))
+    return turns.join(saved, "_row", "left").withColumn(
+        "_tokens", bytes_in - F.coalesce("_saved", F.lit(0))).drop("_row", "_saved")
+
+
+def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS, history_tokens: int = HISTORY_TOKENS,
+                         words: DataFrame | None = None) -> DataFrame:
     """Windows (conv_id, window, text, repeated, loss) of a table of conv_id, turn, role and text.
 
     ``repeated`` counts the turns at a window's start that earlier windows hold;
     ``loss`` lists the first character and the length of the texts to learn from. A
-    span exceeds ``span_tokens`` only where one turn alone does. Turns are ordered by
+    span and the system turn exceed ``span_tokens`` only where that turn and one other do.
+    ``words`` are those that the tokenizer makes one token of, see :func:`single_tokens`; without
+    them each byte counts as a token. ``turns`` must read the same each time, as files do. An
+    empty table gives no windows, and a turn of any length stays whole. Turns are ordered by
     number, equal ones by role and text; repeated rows are turns of their own. Null
     roles and texts are empty, rows with a null conv_id form one conversation, and other
     columns are ignored.
@@ -51,21 +77,25 @@ def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS,
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("_text"),
                          F.concat(before_text, text, F.lit(END)).alias("_line"),
                          F.length(before_text).alias("_lead"))
-    turns = turns.withColumn("_tokens", token_estimate(F.col("_line")))
+    turns = with_tokens(turns, "_line", words)
 
     whole = Window.partitionBy("conv_id").orderBy("turn", "role", "_text")
-    turns = (turns.withColumn("_place", F.row_number().over(whole))
+    turns = turns.withColumn("_place", F.row_number().over(whole))
+    # every window has the system turn, so it takes room in all of them
+    is_system = (F.col("_place") == 1) & (F.col("role") == "system")
+    system = F.coalesce(F.max(F.when(is_system, F.col("_tokens"))).over(Window.partitionBy("conv_id")), F.lit(0))
+    turns = (turns.withColumn("_room", F.greatest(F.lit(span_tokens) - system, F.lit(1)))
+             .withColumn("_tokens", F.when(is_system, 0).otherwise(F.col("_tokens")))
              .withColumn("_sum", F.sum("_tokens").over(whole.rowsBetween(Window.unboundedPreceding, 0))))
     # turns whose running sum ends in the same stretch; only the first may reach over its start
-    turns = turns.withColumn("_stretch", F.floor((F.col("_sum") - 1) / span_tokens))
+    turns = turns.withColumn("_stretch", F.floor(F.greatest(F.col("_sum") - 1, F.lit(0)) / F.col("_room")))
     stretch = Window.partitionBy("conv_id", "_stretch")
     starts = F.col("_place") == F.min("_place").over(stretch)
-    fits = F.sum("_tokens").over(stretch) <= span_tokens
+    fits = F.sum("_tokens").over(stretch) <= F.col("_room")
     turns = turns.withColumn("_part", F.when(starts | fits, 0).otherwise(1))
     turns = turns.withColumn("_span", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("_stretch", "_part")))
     last = F.max("_span").over(Window.partitionBy("conv_id"))
     after = F.max("_sum").over(Window.partitionBy("conv_id", "_span")) - F.col("_sum") + F.col("_tokens")
-    is_system = (F.col("_place") == 1) & (F.col("role") == "system")
 
     # a turn goes to its own window and perhaps, as context, to later ones
     own = F.array(F.col("_span"))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from telemetra.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, quality, secrets
 from telemetra.llm import sharding, token_files
@@ -205,6 +206,27 @@ def test_chat_windows_read_back_exactly(spark):
     assert windows.where("window > 1 and conv_id = 11 and text not like '<|turn|>system%'").count() == 0
 
 
+def test_chat_windows_keep_their_budget_in_real_tokens(spark, medium):
+    vocabulary = read_vocabulary()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    words = chat.single_tokens(spark, vocabulary)
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert all(count(row.word) == 1 for row in words.collect())
+    # made-up turns that are hard to count: contractions, marks, spaces, other scripts; one system turn is long
+    odd = ["don't!'said  the\u00a0 man\n\n", "x9'll 12345 --__-- naïve", "слово 漢字 " * 9, "the " * 60, "zqxjkv" * 20, "", " \t "]
+    made_up = [(-1 - c, n, "system" if n == 0 and c else ("user", "assistant")[n % 2], " the" * 90 * c if n == 0 else odd[n * (c + 3) % 7])
+               for c in range(4) for n in range(40)]
+    turns = spark.createDataFrame(made_up, "conv_id long, turn long, role string, text string")
+    turns = turns.unionByName(spark.read.parquet(f"{medium}/conversations.parquet").select(*turns.columns))
+    sizes = []
+    for row in chat.format_conversations(turns, 300, 80, words).collect():
+        lines = row.text.split(chat.END)[:-1]
+        others = len(lines) - row.repeated - (row.window == 1 and lines[0].startswith(chat.TURN + "system"))
+        if others > 1:
+            sizes.append(count(row.text))
+    assert max(sizes) <= 380 and np.median(sizes) > 150
+
+
 def test_license_places_and_notices(table):
     rows = [(1, "The MIT License. mit license"), (2, "Licensed under the Apache-License, (Version) 2.0!"), (3, "mit, no license"),
             (4, "GNU General Public License"), (5, None)]
