@@ -32,6 +32,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped[context.applicationId] = folder
 
 
+def numbered(table: DataFrame, results: list[str], *used: str) -> tuple[DataFrame, list[str], list[str]]:
+    """``table`` with numbers for column names, so that no name can clash with an operator's own columns.
+
+    Columns named like the operator's ``results`` are left out. Also gives the names of the
+    others and the new names of those that are ``used``.
+    """
+    names = table.drop(*results).columns
+    return (table.drop(*results).toDF(*[f"column_{n}" for n in range(len(names))]), names,
+            [f"column_{names.index(column)}" for column in used])
+
+
 def add_columns(table: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """``table`` with the columns ``added`` (a DDL string) that ``compute`` makes from each batch.
 

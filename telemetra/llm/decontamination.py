@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.batches import add_columns
+from telemetra.llm.batches import add_columns, numbered
 from telemetra.llm.words import hashed_words, text_blocks
 from telemetra.sources.files import table_path
 
@@ -151,7 +151,8 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = 1 + size // PASS_BYTES
     kind = MATCHES.format(id=items.schema["id"].dataType.simpleString())
-    found = documents.drop("matches").withColumn("matches", F.array().cast(kind))
+    documents, names, (text,) = numbered(documents, ["n_words", "matches"], text)
+    found = documents.withColumn("matches", F.array().cast(kind))
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect()
         queries = Benchmark([row.id for row in part], [row.text for row in part], window) if part else None
@@ -174,20 +175,21 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
 
         found = add_columns(found.withColumnRenamed("matches", "matches_before"), f"n_words long, matches {kind}",
                             compute).drop("matches_before")
-    return found
+    return found.toDF(*names, "n_words", "matches")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   share: float = CONTAMINATED_SHARE, **columns: str) -> DataFrame:
     """``documents`` with their matches, n_hit (words inside a match), item_ids and ``contaminated``.
 
-    A document is contaminated when its matches cover at least ``share`` of its words.
+    A document is contaminated when its matches cover at least ``share`` of its words. Columns
+    named like the new ones are replaced, all others are kept.
     """
     covered = F.expr("""aggregate(array_sort(transform(matches, m -> struct(m.document_word as begin,
             m.document_word + m.n_words as stop))), struct(0L as total, 0 as stop),
         (sum, m) -> struct(sum.total + greatest(0, m.stop - greatest(m.begin, sum.stop)) as total,
                            greatest(m.stop, sum.stop) as stop), sum -> sum.total)""")
-    found = find_matches(documents, benchmark, window, **columns)
+    found = find_matches(documents.drop("n_hit", "item_ids", "contaminated"), benchmark, window, **columns)
     return (found.withColumn("n_hit", covered)
             .withColumn("item_ids", F.expr("array_distinct(transform(matches, m -> m.item_id))"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * F.lit(1 / share) >= F.col("n_words"))))

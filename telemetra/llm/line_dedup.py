@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.batches import add_columns
+from telemetra.llm.batches import add_columns, numbered
 from telemetra.llm.words import BLOCK_BYTES, hashed_words, mix, powers, text_blocks
 from telemetra.operators.rows import materialize
 from telemetra.sources.files import table_path
@@ -132,9 +132,10 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     ``cuts`` lists what was deleted: first and last byte (exclusive) in the text and
     the number of words. Rows with equal keys count as later in the order read. A text that
     is an earlier one's copy becomes empty; null texts stay null. ``documents`` must read the same each
-    time, as files or a checkpoint do. A column named cuts is replaced.
+    time, as files or a checkpoint do. A column named cuts is replaced, all others are kept.
     """
-    documents = documents.drop("cuts").withColumn("_row", F.monotonically_increasing_id())
+    documents, names, (key, text) = numbered(documents, ["cuts"], key, text)
+    documents = documents.withColumn("_row", F.monotonically_increasing_id())
     places = add_columns(documents.select(F.col(key).alias("_key"), "_row", text), "anchors array<long>",
                          lambda batch: [anchors(batch.column(text), block_words)])
     places = places.select("_key", "_row", F.explode("anchors").alias("anchor"))
@@ -153,7 +154,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     spans = spans.groupBy("_row").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
     return add_columns(packed.join(spans, "_row", "left"),
                        f"`{text}` string, cuts array<struct<start:int,stop:int,words:int>>", remaining).select(
-        *[c for c in documents.columns if c != "_row"], "cuts")
+        *[c for c in documents.columns if c != "_row"], "cuts").toDF(*names, "cuts")
 
 
 def documents_without_repeats(spark, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.batches import add_columns
+from telemetra.llm.batches import add_columns, numbered
 from telemetra.llm.words import hashed_words, mix, powers, text_blocks
 from telemetra.operators.rows import materialize
 from telemetra.session import new_work_dir
@@ -189,9 +189,10 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     ``first`` is true for one row of each class. Copies of a text are in one class, and so
     are texts linked by a chain of pairs with at least ``similarity``. A text without
     words, null ones included, is a class of its own. ``documents`` must read the same each time,
-    as files or a checkpoint do. Columns named class_id or first are replaced.
+    as files or a checkpoint do. Columns named class_id or first are replaced, all others kept.
     """
-    documents = documents.drop("class_id", "first").withColumn("_row", F.monotonically_increasing_id())
+    documents, names, (key, text) = numbered(documents, ["class_id", "first"], key, text)
+    documents = documents.withColumn("_row", F.monotonically_increasing_id())
     marks = materialize(add_columns(documents.select(F.col(key).alias("_key"), "_row", text),
                                     "bands array<long>, content long",
                                     lambda batch: signed(batch.column(text))).drop(text))
@@ -211,7 +212,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     least = grouped.groupBy("root").agg(F.min(F.struct("_key", "_row")).alias("_least"))
     classes = grouped.join(least, "root").select(
         "_row", F.col("_least._key").alias("class_id"), (F.col("_row") == F.col("_least._row")).alias("first"))
-    return documents.join(classes, "_row").drop("_row")
+    return documents.join(classes, "_row").drop("_row").toDF(*names, "class_id", "first")
 
 
 def document_classes(spark, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.batches import add_columns, ship_package
+from telemetra.llm.batches import add_columns, numbered, ship_package
 from telemetra.llm.tokens import encoder, read_vocabulary
 from telemetra.operators.rows import materialize
 from telemetra.sources.files import table_path
@@ -192,11 +192,12 @@ def pack_documents(documents: DataFrame, capacity: int = SEQUENCE_TOKENS, tokeni
     """Where every piece of every document goes: all columns but the text, then piece, start, length,
     ids_crc32 (checksum of its ids as little-endian 32-bit integers), sequence_id and offset.
 
-    Columns of those names in ``documents`` are replaced.
+    Columns of those names in ``documents`` are replaced, all others are kept.
     """
-    documents = documents.drop("pieces", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
-    pieces = token_pieces(documents, read_vocabulary(tokenizer_file), capacity, text)
-    return pack(materialize(pieces), capacity)
+    results = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    documents, names, (column,) = numbered(documents, results, text)
+    pieces = token_pieces(documents, read_vocabulary(tokenizer_file), capacity, column)
+    return pack(materialize(pieces), capacity).toDF(*[name for name in names if name != text], *results)
 
 
 def packed_sequences(spark, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.batches import numbered
 from telemetra.operators.rows import materialize
 from telemetra.sources.files import table_path
 
@@ -52,10 +53,11 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     Words are runs of anything but ASCII white space. n_dup_lines counts lines that
     equal an earlier one, n_repeat_words the words inside three-word windows that occur
     twice or more. A null or empty text has 0 of each. Input columns of these names are
-    replaced, and so may be those named _text, _words, _lines or _windows.
+    replaced, all others are kept.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-    table = documents.drop(*names).withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    results = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    documents, names, (text,) = numbered(documents, results, text)
+    table = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     table = once(table, "_words", f"filter(split(_text, r'{SPACES}+'), w -> w != '')")
     table = once(table, "_lines", f"filter(split(_text, '\\n'), l -> l rlike r'[^\\x20\\x09-\\x0D]')")
     table = once(table, "_windows", """array_sort(transform(slice(_words, 3, size(_words)),
@@ -65,13 +67,13 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     covered = f"""aggregate({repeated}, struct(0L as words, -3 as last),
         (sum, at) -> struct(sum.words + least(3, at - sum.last) as words, at as last), sum -> sum.words)"""
     return table.select(
-        *[c for c in documents.columns if c not in names],
+        *documents.columns,
         F.size("_words").cast("long").alias("n_words"),
         F.expr("aggregate(_words, 0L, (sum, w) -> sum + char_length(w))").alias("word_chars"),
         (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(covered).alias("n_repeat_words"))
+        F.expr(covered).alias("n_repeat_words")).toDF(*names, *results)
 
 
 def cholesky(scatter: dict[tuple[int, int], Column], size: int) -> dict[tuple[int, int], Column]:
@@ -166,7 +168,7 @@ def judge(measured: DataFrame, language: str = "lang", source: str = "source") -
     """
     size, own = len(VECTOR), [c for c in measured.columns if c.lower() not in ("base_failed", "distance", "kept")]
     table = measured.select(
-        F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"),
+        F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in own]).alias("row"),
         F.coalesce(F.col(language).cast("string"), F.lit("")).alias("lang"),
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
         F.expr(f"n_words < {FEWEST_WORDS} or n_repeat_words > {REPEATED_SHARE} * n_words").alias("base_failed"),

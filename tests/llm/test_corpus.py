@@ -39,6 +39,18 @@ def test_odd_rows_and_empty_tables(table, operator):
     assert operator(odd.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("operator", [
+    lambda t: quality.judge(quality.text_statistics(t)), line_dedup.remove_repeated_passages, near_duplicates.near_duplicate_classes,
+    packing.pack_documents, lambda t: decontamination.decontaminate(t, t.select(F.lit(1).alias("item_id"), "text"))])
+def test_columns_of_any_name_are_kept(table, operator):
+    names = ["_row", "_key", "_packed", "_spans", "bands", "content", "node", "root", "matches_before", "pieces", "items",
+             "shard", "x0", "m0", "_all", "column_0", "odd ` name"]
+    rows = table([(1, "one two three"), (2, None)])
+    rows = rows.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names])
+    for row in operator(rows).collect():
+        assert [row[name] for name in names] == [f"{name}{row['doc_id']}" for name in names]
+
+
 def test_ids_equal_the_whole_tokenizer(small, spark):
     encode = encoder(read_vocabulary())
     texts = [r.text for r in spark.read.parquet(table_path(small, "documents")).select("text").limit(60).collect()]
