@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from telemetra.functions import payloads as P
 from telemetra.functions import topics as TP
-from telemetra.operators.rows import select_where
+from telemetra.operators.rows import materialize, select_where
 
 # One bridge's own subscription is configuration, compiled into a single pattern;
 # a longer one is refused. Matching against a table of lists has no such limit.
 MAX_FILTERS = 100_000
+# Largest number of matching pairs of list and path sent to every task.
+BROADCAST_MATCHES = 500_000
 
 
 def load_filter_lists(sub_lists: DataFrame, list_ids: list[int] | None = None,
@@ -76,7 +78,9 @@ def tag_with_lists(landed: DataFrame, sub_lists: DataFrame, columns: list[str] |
 
     wanted = filters.select("list_id", keys("_filter", lambda shape: F.col("_shape") == shape))
     paths = landed.select("topic").distinct().select("topic", keys("topic", lambda shape: TP.fits_shape("topic", shape)))
-    matches = paths.join(wanted, "_key").select("list_id", "topic").distinct()
+    matches = materialize(paths.join(wanted, "_key").select("list_id", "topic").distinct())
+    if matches.count() <= BROADCAST_MATCHES:  # then the messages need not be exchanged
+        matches = F.broadcast(matches)
     return landed.select(*columns, F.col("topic").alias("_path")).join(
         matches.withColumnRenamed("topic", "_path"), "_path").select("list_id", *columns)
 
