@@ -17,6 +17,7 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -57,45 +58,60 @@ STATE_SCHEMA = T.StructType([
 DELAY_MICROS, REMEMBERED_MS = 300_000_000, 3_600_000
 
 
-def _nmax(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
+#: Windows are the columns of an integer array. Its rows, and how each is joined for windows that become one: start,
+#: last moment, deadline, largest data1 and data2, their sums, their largest product, and how many rows came.
+JOINED = (np.minimum, np.maximum, np.maximum, np.maximum, np.maximum, np.add, np.add, np.maximum, np.add)
+#: Stands for a null. A sum is null where the same column's largest value is.
+ABSENT = np.iinfo(np.int64).min
+NULL_OF = (3, 4, 3, 4, 7)
 
 
-def _nsum(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a + b
+def _joined(windows: np.ndarray) -> np.ndarray:
+    """The windows by start, with those that touch made one."""
+    if not windows.shape[1]:
+        return windows
+    windows = windows[:, np.argsort(windows[0], kind="stable")]
+    apart = windows[0, 1:] > np.maximum.accumulate(windows[1])[:-1]
+    first = np.concatenate(([0], np.flatnonzero(apart) + 1))
+    return np.stack([join.reduceat(row, first) for join, row in zip(JOINED, windows)])
 
 
-def _measures(part: pd.DataFrame) -> list:
-    """``[g1, g2, s1, s2, p]`` of some rows."""
-    d1 = part["data1"].dropna().astype("int64")
-    d2 = part["data2"].dropna().astype("int64")
-    both = part.dropna(subset=["data1", "data2"])
-    prod = both["data1"].astype("int64") * both["data2"].astype("int64")
-    return [int(d1.max()) if len(d1) else None, int(d2.max()) if len(d2) else None,
-            int(d1.sum()) if len(d1) else None, int(d2.sum()) if len(d2) else None, int(prod.max()) if len(prod) else None]
+def _row_windows(rows: pd.DataFrame, width: int, gap: int | None, deadline: int) -> np.ndarray:
+    """The window of every row, or the burst that it makes alone where a ``gap`` is given."""
+    rows = rows[rows["_us"].notna()]
+    times = rows["_us"].to_numpy("int64")
+    start, length = (times // width * width, width - 1) if gap is None else (times, gap)
+    (one, has_one), (two, has_two) = ((rows[name].fillna(0).to_numpy("int64"), rows[name].notna().to_numpy())
+                                      for name in ("data1", "data2"))
+    return np.stack([start, start + length, np.full(len(times), deadline), np.where(has_one, one, ABSENT),
+                     np.where(has_two, two, ABSENT), one, two, np.where(has_one & has_two, one * two, ABSENT),
+                     np.ones(len(times), np.int64)])
 
 
-def _merged(one: list, other: list) -> list:
-    return [f(a, b) for f, a, b in zip((_nmax, _nmax, _nsum, _nsum, _nmax), one, other)]
+def _stored(windows: np.ndarray) -> str:
+    return json.dumps([[w[0], w[1], [None if w[n] == ABSENT else w[m] for m, n in enumerate(NULL_OF, 3)], w[2]]
+                       for w in windows.T.tolist()])
 
 
-def _pieces(rows: pd.DataFrame, width: int, gap: int | None) -> Iterator[tuple[int, int, pd.DataFrame]]:
-    """Start, last moment and rows of each window, or of each burst where a ``gap`` is given."""
-    if gap is None:
-        for start, part in rows.groupby(rows["_us"] // width * width):
-            yield int(start), int(start) + width - 1, part
-    else:
-        rows = rows.sort_values("_us")
-        for _, part in rows.groupby((rows["_us"].diff() > gap).cumsum()):
-            yield int(part["_us"].iloc[0]), int(part["_us"].iloc[-1]) + gap, part
+def _restored(stored: str) -> np.ndarray:
+    columns = [[start, until, deadline, *[(0 if m in (2, 3) else ABSENT) if value is None else value
+                                          for m, value in enumerate(measures)], 0]
+               for start, until, measures, deadline in json.loads(stored)]
+    return _joined(np.array(columns, np.int64).reshape(-1, len(JOINED)).T)
+
+
+def _closed_rows(topic: str | None, windows: np.ndarray, late: int, after: int) -> pd.DataFrame:
+    """Rows of ``CLOSED_SCHEMA``, the late rows with the first; a window ends ``after`` its last moment."""
+    bounds = windows[0], windows[1] + after * (windows[1] != ABSENT)
+    columns = {"topic": [topic] * windows.shape[1]}
+    columns |= {name: pd.to_datetime(bound.view("datetime64[us]"), utc=True)
+                for name, bound in zip(("window_start", "window_end"), bounds)}
+    for m, (field, n) in enumerate(zip(ROLLUP_SCHEMA[3:], NULL_OF), 3):
+        null = windows[n] == ABSENT
+        values = np.where(null, 0, windows[m]).astype("int32" if field.dataType == T.IntegerType() else "int64")
+        columns[field.name] = pd.arrays.IntegerArray(values, null)
+    columns["late_rows"] = np.where(np.arange(windows.shape[1]) == 0, late, 0)
+    return pd.DataFrame(columns)
 
 
 def make_closer(width_micros: int = WINDOW_MICROS, idle_timeout_ms: int = 5_000, gap_micros: int | None = None,
@@ -104,37 +120,32 @@ def make_closer(width_micros: int = WINDOW_MICROS, idle_timeout_ms: int = 5_000,
 
     def close_windows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        opened, closed, late = ([], None, 0) if not state.exists else (json.loads(state.get[0]), *state.get[1:])
+        stored, closed, late = state.get if state.exists else ("[]", None, 0)
+        opened = _restored(stored)
         for rows in () if state.hasTimedOut else batches:
-            for start, until, part in _pieces(rows, width_micros, gap_micros):
-                piece = [start, until, _measures(part), now + idle_timeout_ms]
-                touching = [w for w in opened if w[0] <= until and start <= w[1]]
-                if not touching and closed is not None and start <= closed:
-                    late += len(part)
-                    continue
-                for w in touching:
-                    piece[:3] = min(piece[0], w[0]), max(piece[1], w[1]), _merged(piece[2], w[2])
-                opened = [w for w in opened if w not in touching] + [piece]
-        latest = max((w[1] for w in opened), default=0)
-        done = sorted(w for w in opened if w[3] <= now or w[1] + delay_micros < latest)
-        opened = [w for w in opened if w not in done]
-        emitted = [(key[0], start, until + (gap_micros is None), *measures, 0) for start, until, measures, _ in done]
-        if done:
-            closed = max(closed if closed is not None else done[-1][1], *(w[1] for w in done))
-        elif state.hasTimedOut and not opened and late:
-            emitted = [(key[0], None, None, *[None] * 5, 0)]
-        if emitted:
-            emitted[0], late = (*emitted[0][:-1], late), 0
-        if state.hasTimedOut and not opened and not done:
+            pieces = _joined(_row_windows(rows, width_micros, gap_micros, now + idle_timeout_ms))
+            if closed is not None:
+                # The first open window that ends after a piece begins is the only one that may touch it first.
+                begins = np.append(opened[0], np.iinfo(np.int64).max)[np.searchsorted(opened[1], pieces[0])]
+                in_time = (begins <= pieces[1]) | (pieces[0] > closed)
+                late += int(pieces[-1, ~in_time].sum())
+                pieces = pieces[:, in_time]
+            opened = _joined(np.hstack([opened, pieces]))
+        due = (opened[2] <= now) | (opened[1] + delay_micros < opened[1].max(initial=0))
+        done, opened = opened[:, due], opened[:, ~due]
+        waiting, emitted = opened.shape[1] > 0, done
+        if done.shape[1]:
+            closed = int(done[1].max()) if closed is None else max(closed, int(done[1].max()))
+        elif state.hasTimedOut and not waiting and late:
+            emitted = np.full((len(JOINED), 1), ABSENT)
+        told, late = late, 0 if emitted.shape[1] else late
+        if state.hasTimedOut and not waiting and not done.shape[1]:
             state.remove()  # silent for so long that its windows are forgotten
         else:
-            state.update((json.dumps(opened), closed, late))
-            state.setTimeoutDuration(max(min(w[3] for w in opened) - now, 1) if opened else remembered_ms)
-        if emitted:
-            frame = pd.DataFrame(emitted, columns=CLOSED_SCHEMA.names)
-            for name in ("window_start", "window_end"):
-                frame[name] = pd.to_datetime(frame[name].astype("Int64"), unit="us", utc=True)
-            yield frame.astype({f.name: "Int32" if f.dataType == T.IntegerType() else "Int64" for f in CLOSED_SCHEMA[3:]})
+            state.update((_stored(opened), closed, late))
+            state.setTimeoutDuration(max(int(opened[2].min()) - now, 1) if waiting else remembered_ms)
+        if emitted.shape[1]:
+            yield _closed_rows(key[0], emitted, told, int(gap_micros is None))
 
     return close_windows
 

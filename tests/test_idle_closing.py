@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pandas as pd
 import pytest
 
@@ -79,3 +81,22 @@ def test_bursts_grow_together(parts):
         assert state.send(closer, *times) == []
     assert state.wait(closer, 5000) == [(1.0, 3.5, 3, 0), (4.0, 5.0, 1, 0)]
     assert state.send(closer, 2) == state.wait(closer, 5000) == []
+
+
+def test_a_device_with_very_many_windows_is_closed_in_little_time():
+    state, closer, count = State(), make_closer(), 100_000
+    began = time.monotonic()
+    found = state.send(closer, *range(1, 5 * count, 5)) + state.wait(closer, 10_000)
+    assert time.monotonic() - began < 30
+    assert found == [(5.0 * n, 5.0 * n + 5, 1, 0) for n in range(count)]
+
+
+def test_nulls_of_one_window_stay_null_across_batches():
+    state, closer = State(), make_closer(idle_timeout_ms=1000)
+    for one, two in ((None, 3), (None, -7)):
+        rows = pd.DataFrame({"data1": [one], "data2": [two], "_us": [SECOND]}).astype({"data1": "float64"})
+        assert list(closer(("d",), iter([rows]), state)) == []
+    state.now, state.hasTimedOut = 5000, True
+    (frame,) = closer(("d",), iter(()), state)
+    assert frame.iloc[0, 3:].isna().tolist() == [True, False, True, False, True, False]
+    assert frame[["g_data2", "acc_data2"]].iloc[0].tolist() == [3, -4]
