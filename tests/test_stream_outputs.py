@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -130,3 +132,28 @@ def test_records_of_one_batch_fall_in_the_windows_of_their_arrival(spark, small,
     assert got == rows_of(windows.tumbling_rollup(typed_telemetry(landed)))
     starts = {row[1] for row in got}
     assert starts == {dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None) for t in (1_700_000_000, 1_700_000_060)}
+
+
+CONSOLE_RUN = """
+import sys
+from pyspark.sql import functions as F
+from telemetra.session import build_session
+from telemetra.sinks.console import start_console
+folder = sys.argv[1]
+spark = build_session("local[2]", extra={"spark.driver.maxResultSize": "1m"})
+# Made-up rows, several megabytes of them.
+rows = spark.range(0, 200_000, 1, 4).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+rows.write.parquet(f"{folder}/rows")
+counts = spark.readStream.schema(rows.schema).parquet(f"{folder}/rows").groupBy("id", "text").count()
+query = start_console(counts, f"{folder}/checkpoint", "update", num_rows=3, trigger={"availableNow": True})
+query.awaitTermination()
+print("groups kept:", sum(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress[-1:]))
+"""
+
+
+def test_the_console_brings_only_the_shown_rows_to_the_driver(tmp_path):
+    done = subprocess.run([sys.executable, "-c", CONSOLE_RUN, str(tmp_path)], capture_output=True, text=True, timeout=600,
+                          env=os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))})
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "groups kept: 200000" in done.stdout
+    assert sum(line.startswith("|") for line in done.stdout.splitlines()) == 1 + 3
