@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 WORD_STARTS = re.compile(r" (?=\S)")
 #: A word of letters with at most one mark after it.
@@ -24,6 +23,7 @@ KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: b for b in PRINTABLE} | {
     b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE = chr(BYTE_CHARACTERS[ord(" ")])
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -33,7 +33,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class NoWordStart(Exception):
+    """A text was cut at a space that no visible character follows."""
 
 
 class Encoder(dict):
@@ -53,16 +57,24 @@ class Encoder(dict):
 
     def letters(self, word: str) -> bytes:
         """The ids of a run of letters; it needs no further splitting, only the vocabulary's merges."""
-        characters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        if word.isascii():
+            characters = word.replace(" ", SPACE)
+        else:
+            characters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return as_bytes([token.id for token in self.tokenizer.model.tokenize(characters)])
 
     def __missing__(self, word: str) -> bytes:
-        lines = [PLAIN_WORD.fullmatch(line) for line in word.split("\n")]
-        if all(line and line[1].isalpha() for line in lines):
-            ids = self.marks["\n"].join(
-                self.letters(" " * (n == 0) + line[1]) + self.marks[line[2]] for n, line in enumerate(lines))
+        if word.isalpha():
+            ids = self.letters(" " + word)
+        elif not word or word[0].isspace():
+            raise NoWordStart
         else:
-            ids = self.ids(" " + word)
+            lines = [PLAIN_WORD.fullmatch(line) for line in word.split("\n")]
+            if all(line and line[1].isalpha() for line in lines):
+                ids = self.marks["\n"].join([
+                    self.letters(" " + line[1] if n == 0 else line[1]) + self.marks[line[2]] for n, line in enumerate(lines)])
+            else:
+                ids = self.ids(" " + word)
         if len(word) <= KEPT_LENGTH:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -73,8 +85,12 @@ class Encoder(dict):
         """The text's ids as little-endian 32-bit integers; none for a null text."""
         if not text:
             return b""
-        first, *words = WORD_STARTS.split(text)
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        try:
+            first, *words = text.split(" ")  # much faster than the pattern, and right for most texts
+            return self.ids(first) + b"".join(map(self.__getitem__, words))
+        except NoWordStart:
+            first, *words = WORD_STARTS.split(text)
+            return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -58,6 +58,14 @@ def test_ids_equal_the_whole_tokenizer(small, spark):
         assert encode.encode(text) == encode.ids(text)
 
 
+def test_spaces_of_all_kinds_after_a_space_keep_the_ids():
+    encode = encoder(read_vocabulary())
+    for space in ["", " ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000"]:
+        for text in [f"one two, {space}three. four", f"one two. {space}", f" {space}one\ntwo it's"]:
+            for _ in range(2):  # the second time from the words that were kept
+                assert encode.encode(text) == encode.ids(text)
+
+
 def test_packing_places_every_id_once(table, prose):
     texts = [(i, prose(i, n)) for i, n in enumerate([3, 900, 2500, 40, 0, 1, 700, 650, 300, 20] * 6)]
     rows = packing.pack_documents(table(texts), 1024).collect()
