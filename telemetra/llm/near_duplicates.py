@@ -8,9 +8,11 @@ probability equal to their (weighted) Jaccard similarity.
 
 Bands of coordinates put similar documents into common buckets. Copies go in once. In
 every bucket the document that shares buckets with most others is compared with the
-rest, on all shingles. Where a bucket then still holds several classes, more of its
-documents are compared with those of other classes, until all that could be linked is.
-So a group of copies of any size takes few comparisons for each document.
+rest, on all shingles. Documents of buckets that then still hold several classes go into
+new, finer buckets by their rarest shingles: variants of one text that each have many
+shingles of their own can't be similar, and don't meet there. In these buckets more and
+more documents are compared with those of other classes, until all that could be linked is.
+So a group of copies or variants of any size takes few comparisons for each document.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from telemetra.sources.files import table_path
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two documents of similarity 0.8 share a bucket with a probability of 0.999.
 BANDS, BAND_COORDINATES = 24, 6
-#: Each round compares so many times as many documents of a bucket with the rest as the round before.
+#: Each round compares so many times as many documents of a finer bucket with the rest as the round before.
 HUBS_GROWTH = 64
+#: Texts with a shingle that more than so many have meet by size class; sizes in one class differ by less than this factor.
+FEW_TEXTS, SIZE_STEP = 64, 1.02
 SHINGLE_BASE = 0xC2B2AE3D27D4EB4F
 STEP, DART_STEP, REGION_STEP = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 #: A region of area 1 holds a Poisson number of darts: 64-bit bounds of the chances of at most 0, 1, .. darts.
@@ -114,15 +118,18 @@ def signed(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(bands, pa.list_(pa.int64())), pa.array(content, pa.int64())]
 
 
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    sets = []
+    for _, data, bounds in text_blocks(texts):
+        found, text = shingles(data, bounds)
+        sets += [np.unique(part) for part in np.split(found, np.searchsorted(text, np.arange(1, len(bounds) - 1)))]
+    return sets
+
+
 def similarities(batch: pa.RecordBatch) -> list[pa.Array]:
     """The Jaccard similarity of the shingles of two texts in each row."""
-    sets = []
-    for name in ("one", "other"):
-        own = []
-        for _, data, bounds in text_blocks(batch.column(name)):
-            found, text = shingles(data, bounds)
-            own += [np.unique(part) for part in np.split(found, np.searchsorted(text, np.arange(1, len(bounds) - 1)))]
-        sets.append(own)
+    sets = [shingle_sets(batch.column(name)) for name in ("one", "other")]
     shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
     return [pa.array([n / max(len(a) + len(b) - n, 1) for n, a, b in zip(shared, *sets)], pa.float64())]
 
@@ -150,6 +157,46 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def common_buckets(entries: DataFrame) -> DataFrame:
+    """The rows of buckets with several nodes, and ``shared``: how many a node meets in all of its buckets."""
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    met = materialize(entries.join(sizes, "bucket"))
+    shared = met.groupBy("node").agg(F.sum("count").alias("shared"))
+    return materialize(met.drop("count").join(shared, "node"))
+
+
+def rare_shingle_buckets(texts: DataFrame, similarity: float) -> DataFrame:
+    """Buckets (bucket, node, size, left) in which any two of the ``texts`` with at least ``similarity`` meet.
+
+    Each text's shingles are put in order, the rarest first. Similar texts of a and b shingles
+    share at least (a + b) * similarity / (1 + similarity) of them, so both have as many
+    ``left`` from their first shared one on. A shingle makes buckets only with those
+    size classes for which enough are left.
+    """
+    own = add_columns(texts, "shingles array<long>", lambda batch: [
+        pa.array([found.view(np.int64) for found in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))])
+    own = own.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = own.join(own.groupBy("shingle").count().where("count > 1"), "shingle")
+    ordered = (common.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+               .select("node", "size", F.size("common").alias("all"), F.posexplode("common"))
+               .select("node", "size", (F.col("all") - F.col("pos")).alias("left"), "col.*"))
+    size_class = lambda size: F.floor(F.log(size) / float(np.log(SIZE_STEP)))
+    least, most = F.col("size") * similarity - 1e-6, F.col("left") * (1 + similarity) / similarity - F.col("size") + 1e-6
+    few = F.col("count") <= FEW_TEXTS
+    met = ordered.where(most >= least).select(
+        "node", "size", "left", "shingle", F.when(few, 0).otherwise(size_class(F.col("size"))).alias("own"),
+        F.explode(F.when(few, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(size_class(least), size_class(most)))).alias("other"))
+    bucket = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))
+    return met.select(bucket.alias("bucket"), "node", "size", "left")
+
+
+def unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` that hold more than one class, with each node's class (``root``)."""
+    rows = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rows.groupBy("bucket").agg(F.min("root").alias("_least"), F.max("root").alias("_most"))
+    return materialize(rows.join(mixed.where("_least != _most").select("bucket"), "bucket"))
+
+
 def linked_classes(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The class (``root``) of every ``node`` that is similar to another one in a common bucket.
 
@@ -157,29 +204,37 @@ def linked_classes(buckets: DataFrame, texts: DataFrame, similarity: float) -> D
     its buckets); ``texts`` has node and text. In each round some documents of a bucket,
     the hubs, are compared with those of other classes that were no hubs there before.
     A bucket is done when the rest of it is one class, so no link can be missing then.
+    After the first round, the documents of all other buckets are dealt anew by their rare shingles.
+    There, two documents are compared only if enough shingles are left in both.
     """
     spark, folder = buckets.sparkSession, new_work_dir(buckets.sparkSession, "near_duplicates")
-    waiting, roots, hubs_each = buckets.withColumn("root", F.col("node")), None, 1
+    waiting = buckets.withColumns({"root": F.col("node"), "size": F.lit(0), "left": F.lit(0)})
+    roots, hubs_each, finer = None, 1, False
+    enough = F.least("left", "hub_left") * (1 + similarity) >= (F.col("size") + F.col("hub_size")) * similarity - 1e-6
     while True:
         share = F.pmod(F.xxhash64("node"), F.lit(hubs_each))
         hubs = (waiting.groupBy("bucket", share.alias("_share"))
-                .agg(F.max(F.struct("shared", F.xxhash64("node").alias("order"), "node", "root")).alias("_hub"))
-                .select("bucket", F.col("_hub.node").alias("hub"), F.col("_hub.root").alias("hub_root")))
-        pairs = waiting.join(hubs, "bucket").where("root != hub_root").select("node", "hub").distinct()
+                .agg(F.max(F.struct("shared", F.xxhash64("node").alias("order"), "node", "root", "size", "left"))
+                     .alias("_hub"))
+                .select("bucket", F.col("_hub.node").alias("hub"), *[F.col(f"_hub.{name}").alias(f"hub_{name}")
+                                                                     for name in ("root", "size", "left")]))
+        pairs = waiting.join(hubs, "bucket").where("root != hub_root").where(enough).select("node", "hub").distinct()
         pairs = (pairs.join(texts.withColumnRenamed("text", "one"), "node")
                  .join(texts.select(F.col("node").alias("hub"), F.col("text").alias("other")), "hub"))
-        found = f"{folder}/{hubs_each}"
+        found = f"{folder}/{'finer' if finer else 'first'}_{hubs_each}"
         (add_columns(pairs, "similarity double", similarities).where(F.col("similarity") >= similarity)
          .select(F.col("node").alias("one"), F.col("hub").alias("other")).write.parquet(found))
-        rest = waiting.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
         if roots is None or not spark.read.parquet(found).isEmpty():
             roots = connected(spark.read.parquet(f"{folder}/*"))  # links of all rounds
-            rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = rest.groupBy("bucket").agg(F.min("root").alias("_least"), F.max("root").alias("_most"))
-        waiting = materialize(rest.join(mixed.where("_least != _most").select("bucket"), "bucket"))
+        rest = waiting.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        waiting = unsettled(rest.drop("root"), roots)
+        if finer:
+            hubs_each *= HUBS_GROWTH
+        elif not waiting.isEmpty():
+            left = texts.join(waiting.select("node").distinct(), "node")
+            waiting, finer = unsettled(common_buckets(rare_shingle_buckets(left, similarity)), roots), True
         if waiting.isEmpty():
             return roots
-        hubs_each *= HUBS_GROWTH
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -198,12 +253,8 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
                                     lambda batch: signed(batch.column(text))).drop(text))
     worded = marks.where("content is not null")
     unique = worded.groupBy("content").agg(F.min("_row").alias("node"), F.first("bands").alias("bands"))
-    entries = unique.select("node", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    met = materialize(entries.join(sizes, "bucket"))
-    shared = met.groupBy("node").agg(F.sum("count").alias("shared"))
-    buckets = materialize(met.join(shared, "node").select("bucket", "node", "shared"))
-    texts = materialize(documents.join(shared.select(F.col("node").alias("_row")), "_row")
+    buckets = common_buckets(unique.select("node", F.explode("bands").alias("bucket")))
+    texts = materialize(documents.join(buckets.select(F.col("node").alias("_row")).distinct(), "_row")
                         .select(F.col("_row").alias("node"), F.col(text).alias("text")))
     roots = linked_classes(buckets, texts, similarity)
     nodes = worded.groupBy("content").agg(F.min("_row").alias("node")).join(roots, "node", "left")

@@ -145,6 +145,27 @@ def test_long_chains_of_near_copies_are_one_class(table, prose):
     assert got == {i: i // 100 * 100 for i, _ in rows}
 
 
+def test_variants_of_one_text_take_few_comparisons(table, prose, monkeypatch):
+    base, rows, compared, add_columns = prose(80, 300).split(" "), [], [], near_duplicates.add_columns
+    for i in range(150):  # too far from the base and from each other, but each has a near copy
+        text, chance = list(base), random.Random(i)
+        for k in chance.sample(range(300), 10):
+            text[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(text)))
+        text[chance.randrange(300)] = "changed"
+        rows.append((1000 + i, " ".join(text)))
+
+    def counting(pairs, added, compute):
+        if added.startswith("similarity"):
+            compared.append(pairs.count())
+        return add_columns(pairs, added, compute)
+
+    monkeypatch.setattr(near_duplicates, "add_columns", counting)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(rows)).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     chance = np.random.default_rng(3)
     elements = chance.integers(0, 2**63, 400).astype(np.uint64)
